@@ -38,13 +38,16 @@ def export_entity(snapshot_entity: DataFrame) -> DataFrame:
     return project(snapshot_entity, cols, keep={"source", "entity"})
 
 
-def export_old_entity(snapshot_old_entity: DataFrame) -> DataFrame:
+def export_old_entity(snapshot_old_entity: DataFrame, with_source: bool = False) -> DataFrame:
     """Retired-id extract: ``dataset`` is stamped with the snapshot (source) name.
 
     ``old_entity`` and ``entity`` pass through as stored, so ``entity`` keeps ''.
+    ``with_source`` keeps the snapshot name as a last column, to split extracts by it.
     """
     cols = [(c, c) for c in OLD_ENTITY_COLUMNS if c != "dataset"] + [("dataset", "source")]
-    return project(snapshot_old_entity, cols, keep={"old_entity", "entity"})
+    if with_source:
+        cols.append(("source", "source"))
+    return project(snapshot_old_entity, cols, keep={"old_entity", "entity", "source"})
 
 
 def export_organisation(organisation: DataFrame) -> DataFrame:

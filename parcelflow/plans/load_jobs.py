@@ -276,9 +276,7 @@ def write_entity_extracts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_path(spark, "extracts")
     tables = {
         "entity": export_entity_rows(t.snapshot_entity),
-        "old_entity": export_old_entity_rows(t.snapshot_old_entity).withColumn(
-            "source", t.snapshot_old_entity["source"]
-        ),
+        "old_entity": export_old_entity_rows(t.snapshot_old_entity, with_source=True),
     }
     sources = sorted(
         r.source for r in t.snapshot_entity.select("source").unionByName(t.snapshot_old_entity.select("source"))
