@@ -77,14 +77,15 @@ def _build_jar() -> str:
 
 def register_geometry_functions(spark: SparkSession) -> None:
     """Make the ``pf_geom_*`` SQL functions available in this session (idempotent)."""
+    marker = "parcelflow.geometry.registered"
+    if spark.conf.get(marker, None) == "true":
+        return
     with _LOCK:
-        existing = {f.name for f in spark.catalog.listFunctions() if f.name.startswith("pf_geom_")}
-        if set(_UDFS) <= existing:
-            return
         jar = spark.conf.get("parcelflow.geometry.jar", None) or _build_jar()
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in _UDFS.items():
             spark.udf.registerJavaFunction(name, _PREFIX + cls, rtype)
+        spark.conf.set(marker, "true")
 
 
 def parse_wkt(col: Column | str) -> Column:

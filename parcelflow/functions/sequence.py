@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.session import work_root
+from parcelflow.session import materialize
 
 
 def sequence_number(df: DataFrame, order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
@@ -15,12 +15,11 @@ def sequence_number(df: DataFrame, order: Sequence[str], name: str, partitions:
 
     Rows are range-partitioned on the order columns, each partition is numbered locally,
     and per-partition counts (one small row per partition) give each partition's offset.
-    The range-partitioned table is checkpointed so both passes see the same partitions.
+    The range-partitioned table is written once so both passes see the same partition ids.
     """
     spark = df.sparkSession
-    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranged")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

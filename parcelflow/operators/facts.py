@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import json_values as J
 from parcelflow.functions.sequence import sequence_number
-from parcelflow.session import work_root
+from parcelflow.session import materialize
 
 FACT_COLUMNS = [
     ("fact", "string"), ("entity", "bigint"), ("field", "string"), ("value", "string"),
@@ -56,33 +56,34 @@ def page_chains(pages: DataFrame) -> DataFrame:
     names no page, or names a page already in the chain. Jump tables and the growing
     frontier are checkpointed each round, which keeps plans small and lineage short.
     """
-    work_root(pages.sparkSession)
     nodes = pages.select("url", "next_url")
     known = nodes.select(F.col("url").alias("next_url"))
-    succ = nodes.join(known.withColumn("_hit", F.lit(True)), "next_url", "left").select(
+    succ = materialize(nodes.join(known.withColumn("_hit", F.lit(True)), "next_url", "left").select(
         "url", F.when(F.col("_hit"), F.col("next_url")).alias("succ")
-    ).checkpoint()
+    ), "page-jump")
     heads = nodes.join(nodes.where(F.col("next_url").isNotNull()).select(F.col("next_url").alias("url")), "url",
                        "left_anti").select(F.col("url").alias("head_url"))
     total = succ.count()
     rounds = max(1, math.ceil(math.log2(total + 2)))
 
-    jumps = [succ]
+    # jumps[k] maps each page to the page 2**k steps ahead (rows without one are dropped).
+    jumps = [succ.where(F.col("succ").isNotNull())]
     for _ in range(1, rounds + 1):
         prev = jumps[-1]
-        if prev.where(F.col("succ").isNotNull()).limit(1).count() == 0:
-            break
         nxt = prev.alias("a").join(prev.alias("b"), F.col("a.succ") == F.col("b.url")).select(
             F.col("a.url").alias("url"), F.col("b.succ").alias("succ")
         )
-        jumps.append(nxt.checkpoint())
+        nxt = materialize(nxt, "page-jump")
+        if nxt.limit(1).count() == 0:
+            break
+        jumps.append(nxt)
 
     reached = heads.select("head_url", F.col("head_url").alias("url"), F.lit(0).cast("bigint").alias("position"))
     for k in range(len(jumps) - 1, -1, -1):
-        step = reached.join(jumps[k], "url").where(F.col("succ").isNotNull()).select(
+        step = reached.join(jumps[k], "url").select(
             "head_url", F.col("succ").alias("url"), (F.col("position") + F.lit(2 ** k)).alias("position")
         )
-        reached = reached.unionByName(step).checkpoint()
+        reached = materialize(reached.unionByName(step), "page-chain")
 
     first_seen = reached.groupBy("head_url", "url").agg(F.min("position").alias("_first"))
     repeats = reached.join(first_seen, ["head_url", "url"]).where(F.col("position") > F.col("_first"))

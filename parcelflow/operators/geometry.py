@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import geometry as G
 from parcelflow.functions.normalise import blank_to_null_col
+from parcelflow.functions.parallel import spread_for_row_work
 from parcelflow.operators.catalogue import valid_datasets
 
 PUBLISHED_TEXT_COLUMNS = [
@@ -36,14 +37,16 @@ def _session(df: DataFrame) -> SparkSession:
 def parse_entity_geometry(snapshot_entity: DataFrame) -> DataFrame:
     """One row per entity row: parse status, geometry type and vertex count of its WKT."""
     G.register_geometry_functions(_session(snapshot_entity))
-    parsed = snapshot_entity.select("source", "entity", G.parse_wkt("geometry").alias("p"))
+    rows = spread_for_row_work(snapshot_entity.select("source", "entity", "geometry"))
+    parsed = rows.select("source", "entity", G.parse_wkt("geometry").alias("p"))
     return parsed.select("source", "entity", "p.status", "p.geometry_type", "p.vertices")
 
 
 def unparseable_geometry(snapshot_entity: DataFrame, spec_dataset: DataFrame) -> DataFrame:
     """Rows whose geometry text is not well-formed WKT, flagged by the source's validity."""
     G.register_geometry_functions(_session(snapshot_entity))
-    bad = snapshot_entity.select("source", "entity", "geometry", G.parse_wkt("geometry").status.alias("status")).where(
+    rows = spread_for_row_work(snapshot_entity.select("source", "entity", "geometry"))
+    bad = rows.select("source", "entity", "geometry", G.parse_wkt("geometry").status.alias("status")).where(
         F.col("status") == "unparseable"
     )
     valid = valid_datasets(spec_dataset).distinct().select(F.col("dataset").alias("source"), F.lit(True).alias("v"))
@@ -58,7 +61,7 @@ def loadable_rows(snapshot_entity: DataFrame, spec_dataset: DataFrame, sources:
     if sources is not None:
         rows = rows.where(F.col("source").isin(list(sources)))
     valid = valid_datasets(spec_dataset).distinct().withColumnRenamed("dataset", "source")
-    return rows.join(valid, "source", "left_semi")
+    return spread_for_row_work(rows.join(valid, "source", "left_semi"))
 
 
 def failed_sources(loadable: DataFrame) -> DataFrame:
@@ -72,14 +75,19 @@ def failed_sources(loadable: DataFrame) -> DataFrame:
     )
 
 
-def published_before_repair(loadable: DataFrame, failed: DataFrame) -> DataFrame:
+def published_before_repair(loadable: DataFrame, failed: DataFrame | Sequence[str]) -> DataFrame:
     """Rows a load publishes, before repair: the source's own dataset, blanks as NULL.
 
-    ``geometry`` becomes WKB; ``before_type`` is the parsed type. The failed-source list
-    is tiny (one row per source), so the anti-join is broadcast by the adaptive planner.
+    ``geometry`` becomes WKB; ``before_type`` is the parsed type. ``failed`` is the
+    failed-source list, either already collected (one name per failed source, so WKT is
+    not parsed a second time) or as a DataFrame, which the adaptive planner broadcasts.
     """
     G.register_geometry_functions(_session(loadable))
-    own = loadable.where(F.col("dataset") == F.col("source")).join(failed, "source", "left_anti")
+    own = loadable.where(F.col("dataset") == F.col("source"))
+    if isinstance(failed, DataFrame):
+        own = own.join(failed, "source", "left_anti")
+    elif failed:
+        own = own.where(~F.col("source").isin(list(failed)))
     parsed = own.select(
         "source",
         "entity",
@@ -93,6 +101,11 @@ def published_before_repair(loadable: DataFrame, failed: DataFrame) -> DataFrame
     )
 
 
+def collect_failed(loadable: DataFrame) -> list[str]:
+    """Names of failed sources (a short list: at most one per source)."""
+    return sorted(r.source for r in failed_sources(loadable).collect())
+
+
 def with_repair(published: DataFrame, mode: str = "all") -> DataFrame:
     """Adds ``_r``, the repair struct of each row's geometry (see ``GeometryUdfs.Repair``)."""
     G.register_geometry_functions(_session(published))

@@ -94,14 +94,13 @@ def load_dataset_snapshots(
     if not candidates:
         return DatasetLoadResult()
     loadable = geo.loadable_rows(entity_rows, spec_dataset, candidates)
-    failed_df = geo.failed_sources(loadable)
-    failed = sorted(r.source for r in failed_df.collect())
+    failed = geo.collect_failed(loadable)
     loaded = [s for s in candidates if s not in set(failed)]
     result = DatasetLoadResult(loaded=loaded, failed=failed)
     if not loaded:
         return result
 
-    published = geo.published_before_repair(loadable, failed_df)
+    published = geo.published_before_repair(loadable, failed)
     repaired = geo.repaired_entities(published)
     store.replace_partitions("entity", repaired, replace=loaded)
 
@@ -134,11 +133,12 @@ def load_audit(snapshot_entity: DataFrame, snapshot_old_entity: DataFrame, spec_
     """
     sources = snapshot_sources(snapshot_entity, snapshot_old_entity, spec_dataset)
     loadable = geo.loadable_rows(snapshot_entity, spec_dataset)
-    failed = geo.failed_sources(loadable)
+    failed_names = geo.collect_failed(loadable)
+    failed = loadable.sparkSession.createDataFrame([(s,) for s in failed_names], "source string")
     offered = loadable.groupBy("source").agg(
         F.count(F.lit(1)).alias("incoming"), F.count_if(F.col("dataset") == F.col("source")).alias("kept")
     )
-    repaired = geo.repaired_entities(geo.published_before_repair(loadable, failed)).groupBy("source").agg(
+    repaired = geo.repaired_entities(geo.published_before_repair(loadable, failed_names)).groupBy("source").agg(
         F.count(F.lit(1)).alias("published"),
         F.count_if(F.col("repaired") & (F.col("repair_outcome") == "multi")).alias("repaired_multi"),
         F.count_if(F.col("repaired") & (F.col("repair_outcome") == "collection")).alias("repaired_collection"),

@@ -149,7 +149,7 @@ def replace_metadata_table(spark: SparkSession, folder: str) -> DataFrame:
 def _published(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     loadable = geo.loadable_rows(t.snapshot_entity, t.spec_dataset, None if source is None else [source])
-    return geo.published_before_repair(loadable, geo.failed_sources(loadable))
+    return geo.published_before_repair(loadable, geo.collect_failed(loadable))
 
 
 def parse_entity_geometry(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from parcelflow.operators import catalogue, routing
 from parcelflow.plans import dataset_load as dl
 from parcelflow.plans import metadata_load as ml
 from parcelflow.plans.store import ServedStore
+from parcelflow.session import materialize
 from parcelflow.sources.tables import Tables
 
 STATUS_SCHEMA = "event_id string, source string, action string, outcome string"
@@ -113,7 +114,7 @@ class ArrivalIngest:
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         routed = routing.route_arrivals(batch, self.tables.spec_dataset)
         new_events = routing.first_delivery(routed).join(self.reported(epoch_id), "event_id", "left_anti")
-        new_events = new_events.select("event_id", "source", "action").checkpoint(eager=True)
+        new_events = materialize(new_events.select("event_id", "source", "action"), "arrival-batch")
         failed = self.load(new_events)
         outcome = (
             F.when(F.col("action") == "dataset",
