@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import catalogue, facts, routing
 from parcelflow.plans.store import ServedStore
+from parcelflow.session import materialize
 from parcelflow.sources.tables import Tables
 
 UPSERT_CUTOFF = dt.datetime(2026, 4, 15)
@@ -20,13 +21,21 @@ LATEST_ARRIVAL_PER_SOURCE_SQL = routing.LATEST_ARRIVAL_PER_SOURCE_SQL
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.distinct_pages(Tables(spark, folder).fact_page)
+    return materialize(facts.distinct_pages(Tables(spark, folder).fact_page), "fact-pages")
 
 
 def synced_pages(tables: Tables) -> DataFrame:
-    """Pages of datasets whose facts are synced (served catalogue rows with a collection)."""
+    """Pages of datasets whose facts are synced (served catalogue rows with a collection).
+
+    Written once (bodies parsed to VARIANT), since chain building reads them several times.
+    """
     served = facts.synced_datasets(catalogue.dataset_catalogue(tables.spec_dataset, tables.dataset_theme))
-    return facts.distinct_pages(tables.fact_page.join(served, "dataset", "left_semi"))
+    return materialize(facts.distinct_pages(tables.fact_page.join(served, "dataset", "left_semi")), "fact-pages")
+
+
+def synced_chains(tables: Tables) -> DataFrame:
+    """Chain rows of the synced pages, written once for the check and the upsert."""
+    return materialize(facts.chain_pages(synced_pages(tables)), "fact-chains")
 
 
 def fact_page_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +63,13 @@ def sync_fact_objects(objects: DataFrame, store: ServedStore | None = None, targ
 
 def sync_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the served fact table from every synced page, in fetch order."""
-    objects = facts.fact_objects(facts.chain_pages(synced_pages(Tables(spark, folder))))
+    objects = facts.fact_objects(synced_chains(Tables(spark, folder)))
     return sync_fact_objects(objects, ServedStore(spark))
 
 
 def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Sync chains whose head was fetched before ``cutoff``, then upsert the later chains."""
-    objects = facts.fact_objects(facts.chain_pages(synced_pages(Tables(spark, folder))))
+    objects = facts.fact_objects(synced_chains(Tables(spark, folder)))
     earlier = objects.where(F.col("head_fetched_at") < F.lit(cutoff))
     later = objects.where(~(F.col("head_fetched_at") < F.lit(cutoff)))
     store = ServedStore(spark)
@@ -72,7 +81,7 @@ def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_
 
 
 def fact_load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    chained = facts.chain_pages(synced_pages(Tables(spark, folder)))
+    chained = synced_chains(Tables(spark, folder))
     return facts.fact_load_counts(chained, facts.fact_objects(chained))
 
 

@@ -195,8 +195,8 @@ class FactPageStream:
         served = facts.synced_datasets(
             catalogue.dataset_catalogue(self.tables.spec_dataset, self.tables.dataset_theme)
         )
-        pages = facts.distinct_pages(self.held_pages().join(served, "dataset", "left_semi"))
-        chained = facts.chain_pages(pages)
+        pages = materialize(facts.distinct_pages(self.held_pages().join(served, "dataset", "left_semi")), "held-pages")
+        chained = materialize(facts.chain_pages(pages), "held-chains")
         if complete_only:
             ends = chained.groupBy("head_url").agg(F.max_by("next_url", "position").alias("_last_next"))
             complete = ends.where(F.col("_last_next").isNull()).select("head_url")
