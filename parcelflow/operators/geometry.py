@@ -42,6 +42,21 @@ def parse_entity_geometry(snapshot_entity: DataFrame) -> DataFrame:
     return parsed.select("source", "entity", "p.status", "p.geometry_type", "p.vertices")
 
 
+def load_geometry(df: DataFrame, column: str = "geometry") -> DataFrame:
+    """Replace a WKT text column with stored geometry (WKB). NULL and '' become NULL.
+
+    Text that is not well-formed WKT fails the job, as a bulk load into a geometry column
+    would; loads that should refuse only the offending source use ``failed_sources`` first.
+    """
+    G.register_geometry_functions(_session(df))
+    parsed = G.parse_wkt(column)
+    checked = F.when(
+        parsed.status == "unparseable",
+        F.raise_error(F.concat(F.lit(f"{column} is not well-formed WKT: "), F.substring(F.col(column), 1, 80))),
+    ).otherwise(parsed.wkb)
+    return df.withColumn(column, checked.cast("binary"))
+
+
 def unparseable_geometry(snapshot_entity: DataFrame, spec_dataset: DataFrame) -> DataFrame:
     """Rows whose geometry text is not well-formed WKT, flagged by the source's validity."""
     G.register_geometry_functions(_session(snapshot_entity))
@@ -177,7 +192,8 @@ def subdivide_geometries(entities: DataFrame, max_vertices: int = 256) -> DataFr
     no pieces. No shuffle is involved.
     """
     G.register_geometry_functions(_session(entities))
-    pieces = entities.where(F.col("geometry").isNotNull()).select(
+    rows = spread_for_row_work(entities.where(F.col("geometry").isNotNull()).select("entity", "dataset", "geometry"))
+    pieces = rows.select(
         "entity", "dataset", F.explode(G.subdivide("geometry", max_vertices)).alias("_piece")
     )
     return pieces.select(

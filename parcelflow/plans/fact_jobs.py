@@ -92,3 +92,24 @@ def route_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_arrival_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return routing.latest_arrival_per_source(route_arrivals(spark, folder))
+
+
+def sync_facts_from_api(store: ServedStore, tables: Tables, url_template: str) -> DataFrame:
+    """Fetch every synced dataset's fact pages from the API and upsert them into ``fact``.
+
+    Datasets come from the served catalogue grouped by collection; each dataset's chain is
+    fetched by one task, pages are written once, then ordered and upserted onto the served
+    fact table (created empty on first use).
+    """
+    from parcelflow.sources.fact_api import read_fact_pages
+
+    served = catalogue.datasets_by_collection(
+        catalogue.dataset_catalogue(tables.spec_dataset, tables.dataset_theme)
+    )
+    datasets = sorted({d for r in served.select("datasets").collect() for d in r.datasets})
+    if not datasets:
+        return store.read("fact") if store.exists("fact") else None
+    pages = materialize(facts.distinct_pages(read_fact_pages(store.spark, datasets, url_template)), "api-pages")
+    objects = facts.fact_objects(materialize(facts.chain_pages(pages), "api-chains"))
+    target = store.read("fact") if store.exists("fact") else None
+    return sync_fact_objects(objects, store, target)

@@ -91,13 +91,15 @@ def publish_metadata_table(store: ServedStore, table: str, extract: DataFrame, h
     """Replace a catalogue table whole; a blank extract keeps the old rows.
 
     Without an explicit header flag an empty result counts as blank, because an empty
-    query result is exported without a header. Returns whether the table was replaced.
+    query result is exported without a header. The extract is computed once: it is staged
+    first, and emptiness is read from the staged files. Returns whether it was replaced.
     """
+    folder = store.stage_table(table, extract)
     if has_header is None:
-        has_header = extract.limit(1).count() > 0
+        has_header = store.spark.read.parquet(folder).limit(1).count() > 0
     if not has_header:
         return False
-    store.replace_table(table, extract)
+    store.swap_in(table, folder)
     return True
 
 
@@ -115,18 +117,19 @@ def prune_served_entities(store: ServedStore, valid: DataFrame) -> list[str]:
     rows = store.spark.sql(f"SHOW PARTITIONS {store.name('entity')}").collect()
     names = [r[0].split("=", 1)[1] for r in rows]
     spark_utils = store.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    dropped = []
-    for escaped in names:
-        value = spark_utils.unescapePathName(escaped)
-        if value != "__HIVE_DEFAULT_PARTITION__" and value not in keep:
-            store.spark.sql(
-                f"ALTER TABLE {store.name('entity')} DROP IF EXISTS PARTITION (dataset='{value.replace(chr(39), chr(92) + chr(39))}')"
-            )
-            dropped.append(value)
+    values = [spark_utils.unescapePathName(escaped) for escaped in names]
+    dropped = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__" and v not in keep]
+    if dropped:
+        specs = ", ".join(f"PARTITION (dataset={_sql_text(v)})" for v in dropped)
+        store.spark.sql(f"ALTER TABLE {store.name('entity')} DROP IF EXISTS {specs}")
     store.spark.catalog.refreshTable(store.name("entity"))
     return dropped
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def load_metadata_snapshot(store: ServedStore, tables: Tables) -> DataFrame:
     """Publish the seven catalogue tables and prune entities; returns served row counts."""
     extracts = metadata_extracts(tables)

@@ -61,13 +61,21 @@ class ServedStore:
         columns = self.spark.table(self.name(table)).columns
         return df.select(*columns)
 
-    def replace_table(self, table: str, df: DataFrame) -> None:
-        """Swap in ``df`` as the table's whole content, keeping its definition."""
+    def stage_table(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` in the table's columns to a fresh folder; returns the folder."""
         folder = self._new_folder(table)
         self._conform(table, df).write.parquet(folder)
+        return folder
+
+    def swap_in(self, table: str, folder: str) -> None:
+        """Point the table at a staged folder (one catalog operation)."""
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quote(folder)}")
         self.spark.catalog.refreshTable(self.name(table))
 
+    def replace_table(self, table: str, df: DataFrame) -> None:
+        """Swap in ``df`` as the table's whole content, keeping its definition."""
+        self.swap_in(table, self.stage_table(table, df))
+
     @staticmethod
     def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
         """Partition values present under ``folder``, from the folder listing (no data read)."""

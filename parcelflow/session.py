@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Session setting that remembers the private work folder of a local session.
+_LOCAL_ROOT = "parcelflow.local.work.root"
+
 
 def work_root(spark: SparkSession) -> str:
     """Folder for intermediate tables, checkpoints and published tables.
@@ -16,13 +19,17 @@ def work_root(spark: SparkSession) -> str:
     writes goes below it so that lost executors never take intermediate results with them.
     Only a local session without that setting gets a private temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get(_LOCAL_ROOT, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="parcelflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(_LOCAL_ROOT, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -76,3 +76,13 @@ def test_subdivide_preserves_area_and_limit(shapes):
     assert stats[3].area == pytest.approx(24.0)
     valid = pieces.select(G.measure("geometry_subdivided").alias("m")).where("not m.is_valid or m.parts != 1")
     assert valid.count() == 0
+
+
+def test_load_geometry_fails_on_unparseable(spark):
+    ok = spark.createDataFrame([(1, "POINT (1 2)"), (2, ""), (3, None)], "entity long, geometry string")
+    rows = {r.entity: r.geometry for r in geo.load_geometry(ok).collect()}
+    assert rows[1] is not None and rows[2] is None and rows[3] is None
+    # Truncated WKT made up for the test.
+    bad = spark.createDataFrame([(4, "POLYGON((0 0,1 0")], "entity long, geometry string")
+    with pytest.raises(Exception):
+        geo.load_geometry(bad).collect()

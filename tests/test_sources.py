@@ -60,3 +60,40 @@ def test_fact_pages_follow_next_url_over_file_urls(spark, tmp_path, sf_small):
     got_rows = facts.fact_page_chains(facts.distinct_pages(fetched)).groupBy().sum("rows").collect()[0][0]
     want_rows = fact_jobs.fact_page_chains(spark, sf_small).where(f"head_url = '{head.head_url}'").groupBy().sum("rows").collect()[0][0]
     assert got_rows == want_rows
+
+
+def test_sync_from_api_equals_sync_of_the_same_chains(spark, tmp_path, sf_small):
+    from pyspark.sql import functions as F
+
+    from parcelflow.plans.store import ServedStore
+    from parcelflow.sources.tables import Tables
+
+    # The test tables' own pages, re-served as files; one chain (the earliest) per dataset.
+    t = Tables(spark, sf_small)
+    rows = spark.read.parquet(os.path.join(sf_small, "fact_page.parquet")).dropDuplicates(["url"]).collect()
+    name = {r.url: f"p{i}.json" for i, r in enumerate(rows)}
+    for r in rows:
+        body = json.loads(r.body)
+        nxt = body.get("next_url")
+        body["next_url"] = (tmp_path / name[nxt]).as_uri() if nxt in name else None
+        (tmp_path / name[r.url]).write_text(json.dumps(body))
+    synced = fact_jobs.synced_pages(t)
+    chained = facts.chain_pages(synced)
+    heads = chained.where("position = 0").groupBy("dataset").agg(
+        F.min_by("head_url", F.struct("head_fetched_at", "head_url")).alias("head_url")
+    ).collect()
+    (tmp_path / "start").mkdir()
+    for h in heads:
+        os.symlink(tmp_path / name[h.head_url], tmp_path / "start" / f"{h.dataset}.json")
+    from parcelflow.plans import catalogue_jobs
+
+    for r in catalogue_jobs.datasets_by_collection(spark, sf_small).collect():
+        for d in r.datasets:
+            start = tmp_path / "start" / f"{d}.json"
+            if not start.exists():
+                start.write_text(json.dumps({"rows": [], "filtered_table_rows_count": 0, "next_url": None}))
+    store = ServedStore(spark)
+    got = fact_jobs.sync_facts_from_api(store, t, (tmp_path / "start").as_uri() + "/{dataset}.json")
+    chosen = [h.head_url for h in heads]
+    want = facts.upsert_facts(None, facts.fact_objects(chained.where(F.col("head_url").isin(chosen))))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
