@@ -70,8 +70,10 @@ def sync_facts(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Sync chains whose head was fetched before ``cutoff``, then upsert the later chains."""
     objects = facts.fact_objects(synced_chains(Tables(spark, folder)))
-    earlier = objects.where(F.col("head_fetched_at") < F.lit(cutoff))
-    later = objects.where(~(F.col("head_fetched_at") < F.lit(cutoff)))
+    # Fetch times are wall-clock (timestamp_ntz); compare without any session time zone.
+    bound = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    earlier = objects.where(F.col("head_fetched_at") < bound)
+    later = objects.where(~(F.col("head_fetched_at") < bound))
     store = ServedStore(spark)
     existing = sync_fact_objects(earlier, store)
     facts.check_applicable(later)
