@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_for_row_work(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread_for_row_work(df: DataFrame, probe: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
     """Round-robin the rows over at least ``min_partitions`` tasks (default: all cores).
 
     Geometry UDFs cost far more per row than a scan, and a small Parquet file with one
     row group is read by a single task. Large inputs already arrive in many splits and
-    are returned unchanged, so no shuffle is added at scale.
+    are returned unchanged, so no shuffle is added at scale. ``probe`` is the plain scan
+    whose split count is checked (planning a scan runs nothing; planning a join under
+    adaptive execution would run its stages early).
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if (probe if probe is not None else df).rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

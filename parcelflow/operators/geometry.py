@@ -76,7 +76,7 @@ def loadable_rows(snapshot_entity: DataFrame, spec_dataset: DataFrame, sources:
     if sources is not None:
         rows = rows.where(F.col("source").isin(list(sources)))
     valid = valid_datasets(spec_dataset).distinct().withColumnRenamed("dataset", "source")
-    return spread_for_row_work(rows.join(valid, "source", "left_semi"))
+    return spread_for_row_work(rows.join(valid, "source", "left_semi"), probe=snapshot_entity)
 
 
 def failed_sources(loadable: DataFrame) -> DataFrame:
@@ -185,14 +185,18 @@ def repaired_entities(published: DataFrame) -> DataFrame:
     )
 
 
-def subdivide_geometries(entities: DataFrame, max_vertices: int = 256) -> DataFrame:
+def subdivide_geometries(entities: DataFrame, max_vertices: int = 256, spread: bool = True) -> DataFrame:
     """One row per piece of each valid geometry: (entity, dataset, geometry_subdivided, vertices, area).
 
     ``explode`` of the piece array is the lateral join; NULL and invalid geometries yield
-    no pieces. No shuffle is involved.
+    no pieces. Rows are spread over all cores first when the input has fewer splits (set
+    ``spread=False`` when the input is already spread, as the repaired rows of a load are).
     """
     G.register_geometry_functions(_session(entities))
-    rows = spread_for_row_work(entities.where(F.col("geometry").isNotNull()).select("entity", "dataset", "geometry"))
+    rows = entities.where(F.col("geometry").isNotNull()).select("entity", "dataset", "geometry")
+    if spread:
+        # ``entities`` is expected to be a table scan here (e.g. the served entity table).
+        rows = spread_for_row_work(rows, probe=entities)
     pieces = rows.select(
         "entity", "dataset", F.explode(G.subdivide("geometry", max_vertices)).alias("_piece")
     )

@@ -188,7 +188,7 @@ def repair_collections(spark: SparkSession, folder: str, source: str = DEFAULT_S
 
 def subdivide_geometries(spark: SparkSession, folder: str, max_vertices: int = 256) -> DataFrame:
     repaired = geo.repaired_entities(_published(spark, folder))
-    return geo.subdivide_geometries(repaired, max_vertices).select("entity", "dataset", "vertices", "area")
+    return geo.subdivide_geometries(repaired, max_vertices, spread=False).select("entity", "dataset", "vertices", "area")
 
 
 # --- loads ------------------------------------------------------------------------------
