@@ -54,7 +54,8 @@ def page_chains(pages: DataFrame) -> DataFrame:
 
     A head is a page no page points to. Following stops when ``next_url`` is missing,
     names no page, or names a page already in the chain. Jump tables and the growing
-    frontier are checkpointed each round, which keeps plans small and lineage short.
+    frontier are written to the work folder each round, which keeps plans small and
+    lineage short.
     """
     nodes = pages.select("url", "next_url")
     known = nodes.select(F.col("url").alias("next_url"))

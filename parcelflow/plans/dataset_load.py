@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelflow.functions.normalise import conform
@@ -47,6 +47,7 @@ class DatasetLoadResult:
     loaded: list[str] = field(default_factory=list)
     failed: list[str] = field(default_factory=list)
     subdivided: list[str] = field(default_factory=list)
+    metrics: dict[str, int] = field(default_factory=dict)
 
 
 def ensure_dataset_tables(store: ServedStore) -> None:
@@ -101,8 +102,17 @@ def load_dataset_snapshots(
         return result
 
     published = geo.published_before_repair(loadable, failed)
-    repaired = geo.repaired_entities(published)
+    # Totals are observed on the write itself, so counting costs no extra pass.
+    observed = Observation("dataset_load")
+    repaired = geo.repaired_entities(published).observe(
+        observed,
+        F.count(F.lit(1)).alias("published"),
+        F.count_if(F.col("repaired") & (F.col("repair_outcome") == "multi")).alias("repaired_multi"),
+        F.count_if(F.col("repaired") & (F.col("repair_outcome") == "collection")).alias("repaired_collection"),
+        F.count_if(F.col("repair_outcome") == "left_invalid").alias("left_invalid"),
+    )
     store.replace_partitions("entity", repaired, replace=loaded)
+    result.metrics = {k: int(v) for k, v in observed.get.items()}
 
     old_extract = export_old_entity(old_rows.where(F.col("source").isin(loaded)))
     store.replace_partitions("old_entity", conform_old_entities(old_extract), replace=loaded)

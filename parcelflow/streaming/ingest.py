@@ -1,4 +1,4 @@
-"""Structured Streaming drivers for the loads: arrivals, collection attempts, fact pages.
+"""Structured Streaming runners for the loads: arrivals, collection attempts, fact pages.
 
 Every stream is checkpointed, so a stopped or crashed query resumes from its last
 committed micro-batch. Loads are replacements, so replaying an uncommitted batch leaves
