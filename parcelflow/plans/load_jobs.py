@@ -265,15 +265,16 @@ def catalogue_extract_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bind_by_name(read_pipe_csv(spark, path), [(c, "string") for c in catalogue.CATALOGUE_COLUMNS])
 
 
-def write_entity_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def write_entity_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write each snapshot's entity and retired-id extracts to one folder per source and table.
 
     Both tables are written partitioned by source in one job each; a source without rows
-    in a table gets an empty file (no header) in its folder. The returned counts are read
-    back from the written files.
+    in a table gets an empty file (no header) in its folder. Row counts come from one
+    aggregation over the snapshot tables that reads only their ``source`` column, rather
+    than from parsing the written text again.
     """
     t = Tables(spark, folder)
-    root = fresh_path(spark, "extracts")
+    root = root or fresh_path(spark, "extracts")
     tables = {
         "entity": export_entity_rows(t.snapshot_entity),
         "old_entity": export_old_entity_rows(t.snapshot_old_entity, with_source=True),
@@ -288,7 +289,7 @@ def write_entity_extracts(spark: SparkSession, folder: str) -> DataFrame:
         write_pipe_csv(rows.hint("rebalance", "source"), path, partition_by=["source"], mode="overwrite")
         written = set(ServedStore.partition_values(spark, path, "source"))
         write_blank_files(spark, [f"{path}/source={jvm_escape(spark, s)}" for s in sources if s not in written])
-        counts = read_pipe_csv(spark, path).groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+        counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
         names = spark.createDataFrame([(s,) for s in sources], "source string")
         results.append(
             names.join(counts, "source", "left").select(

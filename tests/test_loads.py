@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -119,8 +120,18 @@ def test_round_trips(spark, sf_small):
     assert c == Counter(map(tuple, load_jobs.catalogue_extract_round_trip(spark, sf_small).collect()))
 
 
-def test_write_entity_extracts(spark, sf_small):
-    rows = {(r.source, r.table_name): r for r in load_jobs.write_entity_extracts(spark, sf_small).collect()}
+def test_write_entity_extracts(spark, sf_small, tmp_path):
+    from parcelflow.sources.extracts import read_pipe_csv
+
+    root = str(tmp_path / "extracts")
+    rows = {(r.source, r.table_name): r for r in load_jobs.write_entity_extracts(spark, sf_small, root).collect()}
+    for table in ("entity", "old_entity"):
+        back = read_pipe_csv(spark, f"{root}/{table}").groupBy("source").count().collect()
+        assert {s: n for s, n in back} == {s: r.rows for (s, t), r in rows.items() if t == table and r.rows}
+        blank = [s for (s, t), r in rows.items() if t == table and not r.rows]
+        for s in blank:
+            files = [f for f in os.listdir(f"{root}/{table}/source={s}") if not f.startswith(".")]
+            assert files and all(os.path.getsize(f"{root}/{table}/source={s}/{f}") == 0 for f in files)
     manifest = {(r.source, r.table_name): r.source_rows for r in load_jobs.snapshot_manifest(spark, sf_small).collect()}
     assert {k: r.rows for k, r in rows.items()} == manifest
     assert all(r.has_header == (r.rows > 0) for r in rows.values())
