@@ -132,6 +132,53 @@ def fact_objects(chained: DataFrame) -> DataFrame:
     )
 
 
+def page_objects(pages: DataFrame) -> DataFrame:
+    """Fact objects of each page, independent of chain order: parsed once per page.
+
+    ``page_keys`` are the keys of the page's first object, the columns its objects set.
+    """
+    objs = pages.select(
+        "url",
+        F.posexplode("_rows").alias("row_position", "_obj"),
+        J.object_keys(F.col("_rows")[0]).alias("page_keys"),
+    )
+    return objs.select(
+        "url",
+        F.col("row_position").cast("bigint").alias("row_position"),
+        *[J.normalised("_obj", c, t).alias(c) for c, t in FACT_COLUMNS],
+        J.object_keys("_obj").alias("supplied"),
+        "page_keys",
+    )
+
+
+def ordered_objects(objects: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Attach chain order to page objects: ``assignments`` has head_url, position, url, head_fetched_at."""
+    joined = objects.join(assignments, "url")
+    return joined.select(
+        "head_url", "head_fetched_at", F.col("position").alias("page_position"), "row_position",
+        *FACT_NAMES, "supplied", "page_keys",
+        F.struct("head_fetched_at", "head_url", F.col("position").alias("page_position"), "row_position").alias(
+            "_order"
+        ),
+    )
+
+
+def chain_assignments(meta: DataFrame, complete_only: bool = False) -> DataFrame:
+    """(head_url, position, url, head_fetched_at) from page metadata (url, next_url, fetched_at).
+
+    With ``complete_only`` only chains whose last page names no successor are kept.
+    """
+    chains = page_chains(meta)
+    heads = meta.select(F.col("url").alias("head_url"), F.col("fetched_at").alias("head_fetched_at"))
+    out = chains.join(heads, "head_url")
+    if complete_only:
+        last = out.join(meta.select("url", "next_url"), "url").groupBy("head_url").agg(
+            F.max_by("next_url", "position").alias("_last_next")
+        )
+        out = out.join(last.where(F.col("_last_next").isNull()).select("head_url"), "head_url", "left_semi")
+    return out.select("head_url", "position", "url", "head_fetched_at")
+
+
 def fact_page_rows(pages: DataFrame) -> DataFrame:
     """Flattened fact objects with a dense ``apply_order`` over all chains."""
     objs = fact_objects(chain_pages(pages))

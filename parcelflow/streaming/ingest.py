@@ -169,47 +169,80 @@ class FreshnessStream:
 class FactPageStream:
     """Apply fact pages to the served fact table as fetched pages stream in.
 
-    Arriving pages are held in a table (one folder per batch, overwritten on replay).
-    After each batch the fact table is rebuilt from the held pages of chains that are
-    complete: traced from a head to a last page that names no successor. Pages of a
-    chain whose later pages have not arrived wait. When the stream is drained, all held
-    pages are applied, which gives exactly the batch sync's table.
+    Each arriving page is parsed once: its chain metadata (url, next_url, fetch time) and
+    its fact objects are stored in the batch's own folders (overwritten on replay). After a
+    batch, chains are rebuilt from the small metadata only, and only chains that are
+    complete (traced from a head to a last page naming no successor) are applied; pages of
+    other chains wait. Facts on pages whose chain position changed are re-aggregated from
+    all their applied objects and merged into the fact table; other facts are untouched.
+    When the stream is drained every held page is applied, which gives exactly the batch
+    sync's table.
     """
 
+    ASSIGNMENT_DDL = "head_url STRING, position BIGINT, url STRING, head_fetched_at TIMESTAMP_NTZ"
+
     def __init__(self, spark: SparkSession, tables: Tables, store: ServedStore, held_path: str):
         from parcelflow.plans import fact_jobs
 
         self.spark = spark
         self.tables = tables
         self.store = store
-        self.held_path = held_path.rstrip("/")
+        self.meta_path = held_path.rstrip("/") + "/meta"
+        self.objects_path = held_path.rstrip("/") + "/objects"
         self.fact_jobs = fact_jobs
         store.ensure_table("fact", fact_jobs.FACT_DDL)
+        store.ensure_table("fact_chain_assignment", self.ASSIGNMENT_DDL)
 
-    def held_pages(self) -> DataFrame:
-        return self.spark.read.parquet(self.held_path).drop("epoch")
+    def _held(self, path: str, except_epoch: int | None = None) -> DataFrame | None:
+        if not _exists(self.spark, path):
+            return None
+        held = self.spark.read.parquet(path)
+        if except_epoch is not None:
+            held = held.where(F.col("epoch") != F.lit(except_epoch))
+        return held.drop("epoch")
 
-    def apply(self, complete_only: bool) -> None:
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         from parcelflow.operators import facts
 
         served = facts.synced_datasets(
             catalogue.dataset_catalogue(self.tables.spec_dataset, self.tables.dataset_theme)
         )
-        pages = materialize(facts.distinct_pages(self.held_pages().join(served, "dataset", "left_semi")), "held-pages")
-        chained = materialize(facts.chain_pages(pages), "held-chains")
-        if complete_only:
-            ends = chained.groupBy("head_url").agg(F.max_by("next_url", "position").alias("_last_next"))
-            complete = ends.where(F.col("_last_next").isNull()).select("head_url")
-            chained = chained.join(complete, "head_url", "left_semi")
-        objects = facts.fact_objects(chained)
-        self.fact_jobs.sync_fact_objects(objects, self.store)
-
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.held_path}/epoch={epoch_id}")
+        pages = facts.distinct_pages(batch.join(served, "dataset", "left_semi"))
+        earlier = self._held(self.meta_path, except_epoch=epoch_id)
+        if earlier is not None:
+            pages = pages.join(earlier.select("url"), "url", "left_anti")
+        pages = materialize(pages, "arrived-pages")
+        pages.select("url", "dataset", "fetched_at", "next_url").write.mode("overwrite").parquet(
+            f"{self.meta_path}/epoch={epoch_id}"
+        )
+        facts.page_objects(pages).write.mode("overwrite").parquet(f"{self.objects_path}/epoch={epoch_id}")
         self.apply(complete_only=True)
 
+    def apply(self, complete_only: bool) -> None:
+        from parcelflow.operators import facts
+
+        meta = self._held(self.meta_path)
+        if meta is None:
+            return
+        meta = meta.dropDuplicates(["url"])
+        assigned = materialize(facts.chain_assignments(meta, complete_only), "fact-assignments")
+        before = self.store.read("fact_chain_assignment")
+        keys = ["head_url", "position", "url", "head_fetched_at"]
+        changed = (
+            assigned.join(before, keys, "left_anti").select("url")
+            .unionByName(before.join(assigned, keys, "left_anti").select("url"))
+            .distinct()
+        )
+        objects = self._held(self.objects_path)
+        affected = objects.join(changed, "url", "left_semi").select("fact").distinct()
+        ordered = facts.ordered_objects(objects.join(affected, "fact", "left_semi"), assigned)
+        facts.check_applicable(ordered)
+        updated = facts.upsert_facts(None, ordered)
+        current = self.store.read("fact")
+        self.store.replace_table("fact", current.join(affected, "fact", "left_anti").unionByName(updated))
+        self.store.replace_table("fact_chain_assignment", assigned)
+
     def run(self, pages_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
         run_to_end(read_stream(self.spark, pages_path, max_files_per_trigger), checkpoint, self.process_batch)
-        if _exists(self.spark, self.held_path):
-            self.apply(complete_only=False)
+        self.apply(complete_only=False)
         return self.store.read("fact")

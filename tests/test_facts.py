@@ -3,6 +3,8 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from collections import Counter
+
 import pytest
 
 from parcelflow.plans import catalogue_jobs, fact_jobs
@@ -126,3 +128,18 @@ def test_route_stream_equals_batch(spark, sf_small):
     batch = sorted(map(tuple, fact_jobs.route_arrivals(spark, sf_small).collect()), key=str)
     stream = sorted(map(tuple, stream_jobs.route_arrivals_stream(spark, sf_small).collect()), key=str)
     assert stream == batch
+
+
+def test_sync_stream_over_many_batches_equals_batch(spark, sf_small, tmp_path):
+    from parcelflow.plans.store import ServedStore
+    from parcelflow.sources.tables import Tables
+    from parcelflow.streaming.ingest import FactPageStream
+
+    # Spread the pages (and one repeated copy of each) over several files, out of order.
+    raw = spark.read.parquet(os.path.join(sf_small, "fact_page.parquet"))
+    staged = str(tmp_path / "pages")
+    raw.unionByName(raw).repartition(5).write.parquet(staged)
+    job = FactPageStream(spark, Tables(spark, sf_small), ServedStore(spark), str(tmp_path / "held"))
+    got = job.run(staged, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    batch = Counter(map(tuple, fact_jobs.sync_facts(spark, sf_small).collect()))
+    assert Counter(map(tuple, got.collect())) == batch
