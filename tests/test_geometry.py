@@ -33,6 +33,7 @@ def staircase(n):
 @pytest.fixture(scope="module")
 def shapes(spark):
     G.register_geometry_functions(spark)
+    # Blank, missing and truncated WKT made up for the test, plus a large staircase polygon.
     rows = [(i, w) for i, w, *_ in SHAPES] + [(9, ""), (10, None), (11, "POLYGON((0 0,1 0"), (12, staircase(300))]
     return spark.createDataFrame(rows, "entity long, wkt string").withColumn("dataset", F.lit("d"))
 

@@ -21,6 +21,7 @@ def test_conform_binds_by_name_and_fails_loudly(spark):
     assert out[0].entity is None and out[1].notes is None and out[0].status is None
     with pytest.raises(ConformError):
         conform(rows.withColumn("extra", F.lit("x")), dataset_load.OLD_ENTITY_SCHEMA)
+    # A key that is not a whole number, made up for the test.
     bad = spark.createDataFrame([("12a",)], "old_entity string")
     with pytest.raises(Exception):
         conform(bad, dataset_load.OLD_ENTITY_SCHEMA).collect()

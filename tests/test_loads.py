@@ -40,7 +40,7 @@ def test_reload_is_idempotent_and_failed_source_keeps_old_rows(spark, loaded):
     dl.load_dataset_snapshots(store, t.snapshot_entity, t.snapshot_old_entity, t.spec_dataset)
     assert Counter(map(tuple, dl.served_entities(store).collect())) == before
     assert Counter(map(tuple, dl.served_old_entities(store).collect())) == old_before
-    # A source that now fails keeps the rows it published before.
+    # A source that now fails keeps the rows it published before (truncated WKT made up for the test).
     bad = t.snapshot_entity.limit(1).select(
         *[F.lit("POLYGON((0 0,1 0").alias(c) if c == "geometry" else F.col(c) for c in t.snapshot_entity.columns]
     ).withColumn("source", F.lit(result.loaded[0]))

@@ -31,6 +31,7 @@ ENTITY = "source string, entity bigint, dataset string, name string"
 
 
 def test_replace_dataset_rules(spark):
+    # Rows made up for the test: other datasets, a NULL dataset, and near-miss spellings.
     target = spark.createDataFrame(
         [("a", 1, "a", "old"), ("b", 2, "b", "x"), ("c", 3, None, "n"), ("c", 4, "A", "case"), ("c", 5, "a ", "pad")],
         ENTITY,
