@@ -90,6 +90,21 @@ def failed_sources(loadable: DataFrame) -> DataFrame:
     )
 
 
+def with_parse(loadable: DataFrame) -> DataFrame:
+    """Adds ``_p``, the parse struct (status, geometry_type, vertices, wkb) of ``geometry``."""
+    G.register_geometry_functions(_session(loadable))
+    return loadable.withColumn("_p", G.parse_wkt("geometry"))
+
+
+def published_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Published rows (own dataset, blanks as NULL, WKB geometry) from ``with_parse`` rows."""
+    own = parsed.where(F.col("dataset") == F.col("source"))
+    return own.select(
+        "source", "entity", "dataset", *[blank_to_null_col(c).alias(c) for c in PUBLISHED_TEXT_COLUMNS],
+        F.col("_p.wkb").alias("geometry"), F.col("_p.geometry_type").alias("before_type"),
+    )
+
+
 def published_before_repair(loadable: DataFrame, failed: DataFrame | Sequence[str]) -> DataFrame:
     """Rows a load publishes, before repair: the source's own dataset, blanks as NULL.
 

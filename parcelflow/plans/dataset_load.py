@@ -47,7 +47,6 @@ class DatasetLoadResult:
     loaded: list[str] = field(default_factory=list)
     failed: list[str] = field(default_factory=list)
     subdivided: list[str] = field(default_factory=list)
-    metrics: dict[str, int] = field(default_factory=dict)
 
 
 def ensure_dataset_tables(store: ServedStore) -> None:
@@ -95,24 +94,22 @@ def load_dataset_snapshots(
     if not candidates:
         return DatasetLoadResult()
     loadable = geo.loadable_rows(entity_rows, spec_dataset, candidates)
-    failed = geo.collect_failed(loadable)
+    # One pass over the snapshot: every candidate row is parsed once; sources with
+    # unparseable WKT are collected by an observation on that pass (a set of at most one
+    # name per source), and their staged partitions are simply never published.
+    observed = Observation("dataset_load")
+    checked = geo.with_parse(loadable).observe(
+        observed,
+        F.collect_set(F.when(F.col("_p.status") == "unparseable", F.col("source"))).alias("failed"),
+    )
+    repaired = geo.repaired_entities(geo.published_from_parsed(checked))
+    folder, written = store.stage_partitions("entity", repaired)
+    failed = sorted(observed.get["failed"])
     loaded = [s for s in candidates if s not in set(failed)]
     result = DatasetLoadResult(loaded=loaded, failed=failed)
     if not loaded:
         return result
-
-    published = geo.published_before_repair(loadable, failed)
-    # Totals are observed on the write itself, so counting costs no extra pass.
-    observed = Observation("dataset_load")
-    repaired = geo.repaired_entities(published).observe(
-        observed,
-        F.count(F.lit(1)).alias("published"),
-        F.count_if(F.col("repaired") & (F.col("repair_outcome") == "multi")).alias("repaired_multi"),
-        F.count_if(F.col("repaired") & (F.col("repair_outcome") == "collection")).alias("repaired_collection"),
-        F.count_if(F.col("repair_outcome") == "left_invalid").alias("left_invalid"),
-    )
-    store.replace_partitions("entity", repaired, replace=loaded)
-    result.metrics = {k: int(v) for k, v in observed.get.items()}
+    store.swap_partitions("entity", folder, [v for v in written if v in set(loaded)], replace=loaded)
 
     old_extract = export_old_entity(old_rows.where(F.col("source").isin(loaded)))
     store.replace_partitions("old_entity", conform_old_entities(old_extract), replace=loaded)

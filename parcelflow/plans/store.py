@@ -104,11 +104,25 @@ class ServedStore:
         ``replace`` but absent from ``df`` are dropped (the dataset was cleared). Other
         partitions are untouched. Returns the partition values that now hold new rows.
         """
+        folder, written = self.stage_partitions(table, df, column)
+        return self.swap_partitions(table, folder, written, replace, column)
+
+    def stage_partitions(self, table: str, df: DataFrame, column: str = "dataset") -> tuple[str, list[str]]:
+        """Write ``df`` partitioned by ``column`` to a fresh folder; nothing is published yet."""
         folder = self._new_folder(table)
         self._conform(table, df).hint("rebalance", column).write.partitionBy(column).parquet(folder)
         written = self.partition_values(self.spark, folder, column)
         if "__HIVE_DEFAULT_PARTITION__" in written:
             raise ValueError(f"{table}: rows without a {column} cannot be published by partition")
+        return folder, written
+
+    def swap_partitions(
+        self, table: str, folder: str, written: Iterable[str], replace: Iterable[str] | None = None,
+        column: str = "dataset",
+    ) -> list[str]:
+        """Point the ``written`` partitions at their staged folders; drop ``replace`` values
+        that have no staged rows. Staged partitions not listed in ``written`` stay unpublished."""
+        written = list(written)
         name = self.name(table)
         present = set(self.existing_partitions(table, column))
         specs = {v: (f"PARTITION ({column}={_quote(v)})", f"{folder}/{column}={jvm_escape(self.spark, v)}")

@@ -22,7 +22,6 @@ def test_load_publishes_scoped_rows_and_refuses_bad_sources(spark, loaded):
     store, result, t = loaded
     assert result.failed and set(result.failed).isdisjoint(result.loaded)
     served = dl.served_entities(store)
-    assert result.metrics["published"] == served.count()
     assert served.where(F.col("dataset").isin(result.failed)).count() == 0
     quarantine = {r.source for r in load_jobs.quarantine_unparseable_geometry(spark, t.folder).where("valid_source").collect()}
     assert quarantine == set(result.failed)
