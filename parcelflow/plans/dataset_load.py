@@ -167,3 +167,20 @@ def load_audit(snapshot_entity: DataFrame, snapshot_old_entity: DataFrame, spec_
                                                                          "repaired_multi", "repaired_collection",
                                                                          "old_entities"]],
     )
+
+
+def load_sqlite_snapshots(
+    store: ServedStore, snapshot_paths: Sequence[str], spec_dataset: DataFrame, **options
+) -> DatasetLoadResult:
+    """Load dataset snapshots straight from their SQLite files (one file per source).
+
+    Each file's ``entity`` and ``old_entity`` tables are read in parallel rowid ranges;
+    the file stem is the source name. Then the load runs as for any snapshot tables.
+    """
+    from parcelflow.sources.sqlite import read_sqlite
+
+    spark = spec_dataset.sparkSession
+    entity = read_sqlite(spark, snapshot_paths, "entity").drop("rowid")
+    entity = entity.withColumn("entity", F.col("entity").cast("bigint"))
+    old_entity = read_sqlite(spark, snapshot_paths, "old_entity").drop("rowid")
+    return load_dataset_snapshots(store, entity, old_entity, spec_dataset, **options)

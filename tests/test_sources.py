@@ -97,3 +97,43 @@ def test_sync_from_api_equals_sync_of_the_same_chains(spark, tmp_path, sf_small)
     chosen = [h.head_url for h in heads]
     want = facts.upsert_facts(None, facts.fact_objects(chained.where(F.col("head_url").isin(chosen))))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_load_dataset_from_sqlite_snapshots(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from parcelflow.plans import dataset_load as dl
+    from parcelflow.plans.store import ServedStore
+
+    # Two tiny snapshots made up for the test: one clean, one with truncated WKT.
+    def snapshot(name, entities, olds):
+        conn = sqlite3.connect(tmp_path / f"{name}.sqlite3")
+        cols = ["entity", "name", "entry_date", "start_date", "end_date", "dataset", "json", "organisation_entity",
+                "prefix", "reference", "typology", "geojson", "geometry", "point", "quality"]
+        conn.execute("CREATE TABLE entity (" + ", ".join(f"{c} {'INTEGER' if c == 'entity' else 'TEXT'}" for c in cols) + ")")
+        conn.executemany(f"INSERT INTO entity VALUES ({','.join('?' * len(cols))})", entities)
+        conn.execute("CREATE TABLE old_entity (old_entity TEXT PRIMARY KEY, entity INTEGER, entry_date TEXT, "
+                     "start_date TEXT, end_date TEXT, status TEXT, notes TEXT)")
+        conn.executemany("INSERT INTO old_entity VALUES (?,?,?,?,?,?,?)", olds)
+        conn.commit()
+        conn.close()
+
+    def row(i, ds, wkt):
+        return (i, f"n{i}", "2024-01-01", "", "", ds, "", "", ds, f"R{i}", "geography", "", wkt, "", "")
+
+    snapshot("good-zone", [row(1, "good-zone", "POLYGON((0 0,4 4,4 0,0 4,0 0))"), row(2, "other", ""),
+                           row(3, "good-zone", "")], [("501", "", "2024-01-01", "", "", "410", "")])
+    snapshot("bad-zone", [row(10, "bad-zone", "POLYGON((0 0,1 0")], [("601", 10, "", "", "", "301", "")])
+    spec = spark.createDataFrame([("good-zone", "c"), ("bad-zone", "c")], "dataset string, collection string")
+    store = ServedStore(spark)
+    result = dl.load_sqlite_snapshots(
+        store, [str(tmp_path / "good-zone.sqlite3"), str(tmp_path / "bad-zone.sqlite3")], spec
+    )
+    assert result.loaded == ["good-zone"] and result.failed == ["bad-zone"]
+    served = {r.entity: r for r in dl.served_entities(store).collect()}
+    assert set(served) == {1, 3}
+    assert served[1].geometry_type == "MultiPolygon" and served[1].geometry_area == 8.0
+    assert served[3].geometry_type is None and served[3].start_date is None
+    old = dl.served_old_entities(store).collect()
+    assert [(r.old_entity, r.entity, r.dataset) for r in old] == [(501, None, "good-zone")]
+    assert store.read("entity").where(F.col("dataset") == "bad-zone").count() == 0
