@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelflow.functions import json_values as J
@@ -181,7 +181,9 @@ def chain_assignments(meta: DataFrame, complete_only: bool = False) -> DataFrame
 
 def fact_page_rows(pages: DataFrame) -> DataFrame:
     """Flattened fact objects with a dense ``apply_order`` over all chains."""
-    objs = fact_objects(chain_pages(pages))
+    # Written once: range partitioning samples its input, which would otherwise re-run the
+    # chain joins and JSON extraction.
+    objs = materialize(fact_objects(chain_pages(pages)), "fact-objects")
     numbered = sequence_number(objs, ["head_fetched_at", "head_url", "page_position", "row_position"], "apply_order")
     return numbered.select(
         "dataset", "head_url", "page_position", "row_position", "apply_order", *FACT_NAMES, "supplied"
@@ -203,11 +205,25 @@ def falsy_to_null_facts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _violation() -> "F.Column":
+    return (F.size(F.array_except("page_keys", "supplied")) > 0) | F.col("fact").isNull()
+
+
+def observe_applicability(objects: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach an observation that counts objects that cannot be applied, on the same pass."""
+    observed = Observation("fact_applicability")
+    return objects.observe(observed, F.count_if(_violation()).alias("bad")), observed
+
+
+def raise_if_inapplicable(observed: Observation) -> None:
+    bad = observed.get["bad"]
+    if bad:
+        raise FactSyncError(f"{bad} fact objects lack a key their page's first object carries, or a fact")
+
+
 def check_applicable(objects: DataFrame) -> None:
     """Raise if an object lacks a key its page's first object carries, or has no fact."""
-    bad = objects.where(
-        (F.size(F.array_except("page_keys", "supplied")) > 0) | F.col("fact").isNull()
-    ).limit(1).collect()
+    bad = objects.where(_violation()).limit(1).collect()
     if bad:
         raise FactSyncError(f"fact object cannot be applied: {bad[0].asDict()}")
 

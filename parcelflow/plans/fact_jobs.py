@@ -51,13 +51,19 @@ def falsy_to_null_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_fact_objects(objects: DataFrame, store: ServedStore | None = None, target: DataFrame | None = None) -> DataFrame:
-    """Check, upsert and (with a store) publish the served fact table."""
-    facts.check_applicable(objects)
-    merged = facts.upsert_facts(target, objects)
+    """Upsert fact objects and (with a store) publish the served fact table.
+
+    With a store, applicability is observed on the same pass that stages the new table,
+    and the table is swapped in only if every object could be applied.
+    """
     if store is None:
-        return merged
+        facts.check_applicable(objects)
+        return facts.upsert_facts(target, objects)
     store.ensure_table("fact", FACT_DDL)
-    store.replace_table("fact", merged)
+    watched, observed = facts.observe_applicability(objects)
+    folder = store.stage_table("fact", facts.upsert_facts(target, watched))
+    facts.raise_if_inapplicable(observed)
+    store.swap_in("fact", folder)
     return store.read("fact")
 
 
@@ -76,10 +82,7 @@ def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_
     later = objects.where(~(F.col("head_fetched_at") < bound))
     store = ServedStore(spark)
     existing = sync_fact_objects(earlier, store)
-    facts.check_applicable(later)
-    merged = facts.upsert_facts(existing, later)
-    store.replace_table("fact", merged)
-    return store.read("fact")
+    return sync_fact_objects(later, store, existing)
 
 
 def fact_load_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,3 +143,20 @@ def test_sync_stream_over_many_batches_equals_batch(spark, sf_small, tmp_path):
     got = job.run(staged, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
     batch = Counter(map(tuple, fact_jobs.sync_facts(spark, sf_small).collect()))
     assert Counter(map(tuple, got.collect())) == batch
+
+
+def test_inapplicable_object_fails_sync_and_keeps_table(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from parcelflow.operators import facts
+    from parcelflow.plans.store import ServedStore
+    from parcelflow.sources.tables import Tables
+
+    objects = facts.fact_objects(fact_jobs.synced_chains(Tables(spark, sf_small)))
+    store = ServedStore(spark)
+    before = Counter(map(tuple, fact_jobs.sync_fact_objects(objects, store).collect()))
+    # One object made up for the test: its page's first object carries a key it lacks.
+    broken = objects.limit(1).withColumn("page_keys", F.array_union("page_keys", F.array(F.lit("extra_key"))))
+    with pytest.raises(facts.FactSyncError):
+        fact_jobs.sync_fact_objects(objects.unionByName(broken), store, store.read("fact"))
+    assert Counter(map(tuple, store.read("fact").collect())) == before
