@@ -55,7 +55,9 @@ class RowidRange(InputPartition):
 
 
 class SnapshotTableReader(DataSourceReader):
-    def __init__(self, paths: list[str], table: str, columns: list[str], rows_per_partition: int, batch: int):
+    def __init__(self, paths: list[str], table: str, columns: list[str], rows_per_partition: int, batch: int,
+                 stem_column: str = "source"):
+        self.stem_column = stem_column
         self.paths = paths
         self.table = table
         self.columns = columns
@@ -82,7 +84,7 @@ class SnapshotTableReader(DataSourceReader):
         if not partition.path:
             return
         source = os.path.splitext(os.path.basename(partition.path))[0]
-        names = ["source", "rowid"] + self.columns
+        names = [self.stem_column, "rowid"] + self.columns
         select = ", ".join(["rowid"] + [_quote_ident(c) for c in self.columns])
         sql = f"SELECT {select} FROM {_quote_ident(self.table)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid"
         with _connect(partition.path) as conn:
@@ -108,8 +110,11 @@ class SnapshotTableSource(DataSource):
         return json.loads(self.options["paths"])
 
     def schema(self) -> StructType:
+        stem = self.options.get("stem_column", "source")
         columns = _columns(self._paths()[0], self.options["table"])
-        fields = [StructField("source", StringType(), False), StructField("rowid", LongType(), False)]
+        if stem in columns:
+            raise ValueError(f"table {self.options['table']} has a column {stem}; choose another stem_column")
+        fields = [StructField(stem, StringType(), False), StructField("rowid", LongType(), False)]
         return StructType(fields + [StructField(c, StringType(), True) for c in columns if c != "rowid"])
 
     def reader(self, schema: StructType) -> DataSourceReader:
@@ -120,11 +125,16 @@ class SnapshotTableSource(DataSource):
             columns,
             int(self.options.get("rows_per_partition", "100000")),
             int(self.options.get("batch_rows", "10000")),
+            self.options.get("stem_column", "source"),
         )
 
 
-def read_sqlite(spark: SparkSession, paths: Sequence[str], table: str, rows_per_partition: int = 100000) -> DataFrame:
-    """One table of many snapshot files: ``source``, ``rowid`` and every column as text."""
+def read_sqlite(
+    spark: SparkSession, paths: Sequence[str], table: str, rows_per_partition: int = 100000,
+    stem_column: str = "source",
+) -> DataFrame:
+    """One table of many snapshot files: the file stem (as ``stem_column``), ``rowid`` and
+    every column as text."""
     ship_package(spark)
     spark.dataSource.register(SnapshotTableSource)
     return (
@@ -132,5 +142,57 @@ def read_sqlite(spark: SparkSession, paths: Sequence[str], table: str, rows_per_
         .option("table", table)
         .option("paths", json.dumps([os.path.abspath(p) for p in paths]))
         .option("rows_per_partition", str(rows_per_partition))
+        .option("stem_column", stem_column)
         .load()
     )
+
+
+class SqliteMetadataTables:
+    """The metadata (catalogue) snapshot file, under the table names the catalogue jobs read.
+
+    Typologies, attributions and licences become one term table; a source's pipelines and a
+    resource's endpoints are folded from their link tables into lists (a source names a few
+    datasets and a resource a few endpoints, so these lists stay short).
+    """
+
+    TERM_COLUMNS = ["name", "description", "text", "entry_date", "start_date", "end_date", "plural",
+                    "wikidata", "wikipedia"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _table(self, name: str) -> DataFrame:
+        return read_sqlite(self.spark, [self.path], name, stem_column="_snapshot").drop("_snapshot")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        if name == "spec_dataset":
+            return self._table("dataset").drop("rowid")
+        if name in ("dataset_theme", "organisation"):
+            return self._table(name).drop("rowid")
+        if name == "snapshot_lookup":
+            df = self._table("lookup")
+            return df.select(F.col("rowid"), *[c for c in df.columns if c != "rowid"])
+        if name == "collection_log":
+            return self._table("log").drop("rowid")
+        if name == "spec_term":
+            parts = []
+            for kind in ("typology", "attribution", "licence"):
+                df = self._table(kind)
+                cols = [F.col(kind).alias("term"), F.lit(kind).alias("kind")]
+                cols += [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in self.TERM_COLUMNS]
+                parts.append(df.select(*cols))
+            return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        if name == "publisher_source":
+            pipelines = self._table("source_pipeline").groupBy("source").agg(
+                F.collect_list("pipeline").alias("pipelines")
+            )
+            return self._table("source").drop("rowid").join(pipelines, "source", "left")
+        if name == "resource":
+            endpoints = self._table("resource_endpoint").groupBy("resource").agg(
+                F.collect_list("endpoint").alias("endpoints")
+            )
+            return self._table("resource").drop("rowid").join(endpoints, "resource", "left")
+        raise AttributeError(name)

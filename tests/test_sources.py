@@ -137,3 +137,60 @@ def test_load_dataset_from_sqlite_snapshots(spark, tmp_path):
     old = dl.served_old_entities(store).collect()
     assert [(r.old_entity, r.entity, r.dataset) for r in old] == [(501, None, "good-zone")]
     assert store.read("entity").where(F.col("dataset") == "bad-zone").count() == 0
+
+
+def test_metadata_load_from_sqlite_catalogue(spark, tmp_path):
+    from parcelflow.operators.catalogue import CATALOGUE_COLUMNS
+    from parcelflow.plans import metadata_load as ml
+    from parcelflow.plans.store import ServedStore
+    from parcelflow.sources.sqlite import SqliteMetadataTables
+
+    # A tiny catalogue snapshot made up for the test.
+    path = tmp_path / "catalogue.sqlite3"
+    conn = sqlite3.connect(path)
+    spec_cols = [c for c in CATALOGUE_COLUMNS if c not in ("themes", "version", "attribution_id", "licence_id")]
+    spec_cols += ["attribution", "licence"]
+    conn.execute(f"CREATE TABLE dataset ({', '.join(c + ' TEXT' for c in spec_cols)})")
+    def ds(name, collection):
+        return tuple(name if c == "dataset" else collection if c == "collection" else "" for c in spec_cols)
+    conn.executemany(f"INSERT INTO dataset VALUES ({','.join('?' * len(spec_cols))})",
+                     [ds("a-zone", "a"), ds("b-zone", ""), ds("c-zone", "c")])
+    conn.execute("CREATE TABLE dataset_theme (dataset TEXT, theme TEXT)")
+    conn.executemany("INSERT INTO dataset_theme VALUES (?, ?)", [("a-zone", "z"), ("a-zone", "b"), ("b-zone", None)])
+    conn.execute("CREATE TABLE organisation (organisation TEXT, name TEXT, combined_authority TEXT, entry_date TEXT, "
+                 "start_date TEXT, end_date TEXT, entity INTEGER, local_authority_type TEXT, official_name TEXT, "
+                 "region TEXT, statistical_geography TEXT, website TEXT)")
+    conn.execute("INSERT INTO organisation VALUES ('org:1', 'One', '', '', '', '', 5, '', '', '', '', '')")
+    for kind, cols in [("typology", ["typology", "name", "description", "entry_date", "start_date", "end_date",
+                                     "plural", "text", "wikidata", "wikipedia"]),
+                       ("attribution", ["attribution", "text", "entry_date", "start_date", "end_date"]),
+                       ("licence", ["licence", "text", "entry_date", "start_date", "end_date"])]:
+        conn.execute(f"CREATE TABLE {kind} ({', '.join(c + ' TEXT' for c in cols)})")
+        conn.execute(f"INSERT INTO {kind} VALUES ({','.join('?' * len(cols))})", (f"{kind}-1",) + ("",) * (len(cols) - 1))
+    conn.execute("CREATE TABLE source (source TEXT, endpoint TEXT, organisation TEXT)")
+    conn.executemany("INSERT INTO source VALUES (?, ?, ?)", [("s1", "e1", "org:1"), ("s2", "", "org:2")])
+    conn.execute("CREATE TABLE source_pipeline (source TEXT, pipeline TEXT)")
+    conn.executemany("INSERT INTO source_pipeline VALUES (?, ?)", [("s1", "a-zone"), ("s2", "a-zone"), ("s2", "c-zone")])
+    conn.execute("CREATE TABLE resource (resource TEXT, start_date TEXT, end_date TEXT, entry_date TEXT)")
+    conn.execute("INSERT INTO resource VALUES ('r1', '2024-01-02', '', '2024-01-03')")
+    conn.execute("CREATE TABLE resource_endpoint (resource TEXT, endpoint TEXT)")
+    conn.execute("INSERT INTO resource_endpoint VALUES ('r1', 'e1')")
+    conn.execute("CREATE TABLE log (endpoint TEXT, entry_date TEXT, status TEXT)")
+    conn.executemany("INSERT INTO log VALUES (?, ?, ?)", [("e1", "2024-02-01T00:00:00Z", "200"), ("e1", "", "")])
+    conn.execute("CREATE TABLE lookup (entity INTEGER, prefix TEXT, reference TEXT, entry_date TEXT, start_date TEXT, "
+                 "end_date TEXT, endpoint TEXT, organisation TEXT, resource TEXT, entry_number TEXT)")
+    conn.execute("INSERT INTO lookup VALUES (7, 'a-zone', 'A1', '', '', '', '', '', '', '1')")
+    conn.commit()
+    conn.close()
+
+    store = ServedStore(spark)
+    counts = {r.table_name: r.row_count for r in ml.load_metadata_snapshot(store, SqliteMetadataTables(spark, str(path))).collect()}
+    assert counts == {"dataset": 2, "typology": 1, "organisation": 1, "dataset_collection": 1,
+                      "dataset_publication": 2, "attribution": 1, "licence": 1}
+    cat = {r.dataset: r for r in store.read("dataset").collect()}
+    assert cat["a-zone"].themes == "{b,z}" and cat["b-zone"].themes is None and cat["b-zone"].collection is None
+    pub = {r.dataset_publication: (r.expected_publisher_count, r.publisher_count) for r in store.read("dataset_publication").collect()}
+    assert pub == {"a-zone": (2, 1), "c-zone": (1, 0)}
+    fresh = store.read("dataset_collection").collect()[0]
+    assert (fresh.dataset_collection, fresh.resource, fresh.last_updated, fresh.last_collection_attempt) == (
+        "a-zone", "r1", "2024-01-02", "2024-02-01T00:00:00Z")
