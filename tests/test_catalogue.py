@@ -62,3 +62,26 @@ def test_themes_rules(spark):
     assert rows["b"].themes is None
     assert rows["a"].name is None and rows["a"].version is None
     assert [r.dataset for r in catalogue.valid_datasets(spec).collect()] == ["a"]
+
+
+def test_publication_estimate_at_large_cardinality(spark):
+    from pyspark.sql import functions as F
+
+    # Sources made up for the test: thousands of organisations in one dataset, a hot one
+    # holding a third of all sources, some without endpoints.
+    ids = spark.range(0, 30000)
+    sources = ids.select(
+        F.concat(F.lit("s"), F.col("id").cast("string")).alias("source"),
+        F.when(F.col("id") % 3 == 0, F.lit("org-hot")).otherwise(
+            F.concat(F.lit("org-"), (F.col("id") % 5000).cast("string"))
+        ).alias("organisation"),
+        F.when(F.col("id") % 2 == 0, F.lit("ep")).otherwise(F.lit("")).alias("endpoint"),
+        F.array(F.lit("big"), F.concat(F.lit("small-"), (F.col("id") % 3).cast("string"))).alias("pipelines"),
+    )
+    exact = {r[0]: r for r in catalogue.dataset_publication(sources).collect()}
+    approx = {r[0]: r for r in catalogue.dataset_publication_approx(sources).collect()}
+    assert set(exact) == set(approx) and exact["big"].expected_publisher_count > 3000
+    for key, e in exact.items():
+        for i in (1, 2):
+            tolerance = 1 if e[i] < 20 else 0.05 * e[i]
+            assert abs(approx[key][i] - e[i]) <= tolerance
