@@ -160,3 +160,33 @@ def test_inapplicable_object_fails_sync_and_keeps_table(spark, sf_small):
     with pytest.raises(facts.FactSyncError):
         fact_jobs.sync_fact_objects(objects.unionByName(broken), store, store.read("fact"))
     assert Counter(map(tuple, store.read("fact").collect())) == before
+
+
+def test_chain_edge_cases_match_brute_force(spark):
+    import datetime as dt
+
+    from parcelflow.operators import facts
+
+    # Page links made up for the test.
+    links = {
+        "h": "a", "a": "b", "b": "c", "c": "a",        # head running into a cycle
+        "h1": "x", "h2": "x", "x": "y", "y": None,     # two heads merging
+        "d": "missing",                                 # successor never fetched
+        "p": "q", "q": "p",                             # cycle with no head: never output
+    }
+    links.update({f"L{i}": f"L{i + 1}" for i in range(40)})  # long chain, several jump rounds
+    links["L40"] = None
+    rows = [(u, "ds", dt.datetime(2024, 1, 1), json.dumps({"rows": [], "next_url": n})) for u, n in links.items()]
+    pages = facts.distinct_pages(spark.createDataFrame(rows, "url string, dataset string, fetched_at timestamp_ntz, body string"))
+    got = {(r.head_url, r.position, r.url) for r in facts.page_chains(pages).collect()}
+    pointed = {n for n in links.values() if n}
+    want = set()
+    for head in links:
+        if head in pointed:
+            continue
+        seen, cur = [], head
+        while cur in links and cur not in seen:
+            seen.append(cur)
+            cur = links[cur]
+        want |= {(head, i, u) for i, u in enumerate(seen)}
+    assert got == want
