@@ -134,3 +134,24 @@ def test_write_entity_extracts(spark, sf_small, tmp_path):
     manifest = {(r.source, r.table_name): r.source_rows for r in load_jobs.snapshot_manifest(spark, sf_small).collect()}
     assert {k: r.rows for k, r in rows.items()} == manifest
     assert all(r.has_header == (r.rows > 0) for r in rows.values())
+
+
+def test_hot_dataset_is_written_by_several_tasks(spark):
+    # Rows made up for the test: one dataset holds most of them.
+    store = ServedStore(spark)
+    store.ensure_table("pieces", "entity BIGINT, payload STRING, dataset STRING", "dataset")
+    rows = spark.range(0, 200000).select(
+        F.col("id").alias("entity"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("d"), (F.col("id") % 10).cast("string"))).alias("dataset"),
+    ).repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        store.replace_partitions("pieces", rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    table = store.read("pieces")
+    files = table.where("dataset = 'hot'").inputFiles()
+    assert len(files) > 1
+    assert table.count() == 200000
