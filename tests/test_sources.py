@@ -194,3 +194,40 @@ def test_metadata_load_from_sqlite_catalogue(spark, tmp_path):
     fresh = store.read("dataset_collection").collect()[0]
     assert (fresh.dataset_collection, fresh.resource, fresh.last_updated, fresh.last_collection_attempt) == (
         "a-zone", "r1", "2024-01-02", "2024-02-01T00:00:00Z")
+
+
+def test_extract_files_drive_the_empty_extract_rule(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from parcelflow.operators import maintenance as mt
+    from parcelflow.sources.extracts import bind_by_name, extract_state, write_pipe_csv
+
+    # Extract files made up for the test: rows with a reordered header, header only, blank.
+    rows = spark.createDataFrame([("b", "x|y", None), ("a", "", "q\"t")], "notes string, status string, old_entity string")
+    write_pipe_csv(rows.select("old_entity", "notes", "status"), str(tmp_path / "rows"))
+    header_only = tmp_path / "header"
+    header_only.mkdir()
+    (header_only / "part-0.csv").write_text("old_entity|notes|status\n")
+    blank = tmp_path / "blank"
+    blank.mkdir()
+    (blank / "part-0.csv").write_text("")
+
+    df, has_header, n = extract_state(spark, str(tmp_path / "rows"))
+    bound = bind_by_name(df, [("notes", "string"), ("status", "string"), ("old_entity", "string")])
+    assert (has_header, n) == (True, 2)
+    assert sorted(map(tuple, bound.collect())) == sorted(map(tuple, rows.collect()))
+    states = {
+        "rows": extract_state(spark, str(tmp_path / "rows"))[1:],
+        "header": extract_state(spark, str(header_only))[1:],
+        "blank": extract_state(spark, str(blank))[1:],
+    }
+    assert states == {"rows": (True, 2), "header": (True, 0), "blank": (False, 0)}
+    cases = spark.createDataFrame(
+        [(k, h, n, s) for k, (h, n) in states.items() for s in (0, 5)],
+        "extract string, has_header boolean, n long, snapshot long",
+    )
+    got = {(r.extract, r.snapshot): r.outcome for r in cases.select(
+        "extract", "snapshot", mt.extract_outcome(F.col("has_header"), F.col("n"), F.col("snapshot")).alias("outcome")
+    ).collect()}
+    assert got == {("rows", 0): "replace", ("rows", 5): "replace", ("header", 0): "clear", ("header", 5): "clear",
+                   ("blank", 0): "clear", ("blank", 5): "keep"}
