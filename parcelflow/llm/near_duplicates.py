@@ -27,15 +27,18 @@ from parcelflow.sources.shipping import ship_package
 SHINGLE = 5
 SIMILARITY = 75  # per cent
 CHUNKS, WIDTH, ERRORS = 14, 5, 1
-# One-bit sketches of pairs at the similarity bound differ in 8 of 64 bits; over 22 differ once in a million pairs.
-SKETCH_DISTANCE = 22
+# Sketches of one bit for each of 64 * SKETCH_WORDS further hashes. At the similarity bound an
+# eighth of the bits differ, 256; more than 330 do so once in a million pairs.
+SKETCH_WORDS = 32
+SKETCH_DISTANCE = 330
 
 _RANDOM = np.random.default_rng(20_240_229)
 _PLACES = _RANDOM.integers(0, 2**63, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASHES = _RANDOM.integers(0, 2**63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SKETCH_HASHES = _RANDOM.integers(0, 2**63, 64 * SKETCH_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEPT = np.array(list(combinations(range(WIDTH), WIDTH - ERRORS)))
 _KEY_SALTS = _RANDOM.integers(0, 2**63, (CHUNKS, len(_KEPT)), dtype=np.uint64)
-_MAX_WORDS = 500_000
+_MAX_WORDS = 200_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -68,42 +71,45 @@ class Shingler:
             return w
         size = min(SHINGLE, len(w))
         runs = len(w) - size + 1
-        total = np.full(runs, _PLACES[SHINGLE] * np.uint64(size), np.uint64)
+        total = np.repeat(_PLACES[SHINGLE:] * np.uint64(size), runs)
         for k in range(size):
             total += w[k : k + runs] * _PLACES[k]
         return np.unique(_mix(total))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, hashes: np.ndarray = _HASHES) -> np.ndarray:
     """MinHash values of a non-empty shingle set, before they are cut to their low bits."""
-    least = np.full(len(_HASHES), np.uint64(2**64 - 1))
-    for at in range(0, len(shingles), 1024):
-        np.minimum(least, (shingles[at : at + 1024, None] * _HASHES).min(axis=0), out=least)
-    return least
+    least = np.full(len(hashes), np.uint64(2**64 - 1))
+    for at in range(0, len(shingles), 256):
+        np.minimum(least, (shingles[at : at + 256, None] * hashes).min(axis=0), out=least)
+    return _mix(least)
 
 
-def index_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of signatures: all chunk keys, and the 64-bit sketch."""
-    values = _mix(signatures)
-    low = (values & np.uint64(0xFFFF)).reshape(-1, CHUNKS, WIDTH)[:, :, _KEPT]
+def index_keys(signatures: np.ndarray) -> np.ndarray:
+    """All chunk keys of each row of signatures."""
+    low = (signatures & np.uint64(0xFFFF)).reshape(-1, CHUNKS, WIDTH)[:, :, _KEPT]
     packed = np.zeros(low.shape[:3], np.uint64)
     for k in range(low.shape[3]):
         packed = packed * np.uint64(1 << 16) + low[..., k]
-    keys = _mix(packed ^ _KEY_SALTS).reshape(len(signatures), -1)
-    bits = ((values[:, :64] >> np.uint64(16)) & np.uint64(1)) << np.arange(64, dtype=np.uint64)
-    return keys.view(np.int64), bits.sum(axis=1, dtype=np.uint64).view(np.int64)
+    return _mix(packed ^ _KEY_SALTS).reshape(len(signatures), -1).view(np.int64)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of many MinHash values, packed into 64-bit integers."""
+    bits = (signature(shingles, _SKETCH_HASHES) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(bits).view(np.int64)
 
 
 def _signed(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest of the shingle set, sketch, keys); no digest without words."""
+    """(doc_id, n_shingles, digest of the shingle set, keys); no digest without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
         shingler = Shingler()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 250):
+                part = batch.slice(at, 250)
                 counts, digests = [], []
                 signatures = np.zeros((len(part), len(_HASHES)), np.uint64)
                 for row, t in enumerate(part[1]):
@@ -112,52 +118,51 @@ def _signed(documents: DataFrame) -> DataFrame:
                     digests.append(xxh3_128_digest(own.tobytes()) if len(own) else None)
                     if len(own):
                         signatures[row] = signature(own)
-                keys, sketches = index_keys(signatures)
+                keys = index_keys(signatures)
                 ends = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
                 yield pa.record_batch(
                     [
-                        part[0], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches),
+                        part[0], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
                     ],
-                    ["doc_id", "n_shingles", "digest", "sketch", "keys"],
+                    ["doc_id", "n_shingles", "digest", "keys"],
                 )
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, digest binary, sketch bigint, keys array<bigint>"
+        sign, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
     )
 
 
+_SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
+
+
 def _shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the documents that are compared, as packed sorted 64-bit hashes."""
+    """(node, shingles, sketch words) of the documents that are compared; shingles are 64-bit hashes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                sets = [shingler.shingles(t.as_py()).tobytes() for t in part[1]]
-                yield pa.record_batch([part[0], pa.array(sets, pa.binary())], ["node", "shingles"])
+            for at in range(0, len(batch), 250):
+                part = batch.slice(at, 250)
+                sets = [shingler.shingles(t.as_py()) for t in part[1]]
+                words = np.stack([sketch(x) for x in sets], axis=1)
+                hashes = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
+                yield pa.record_batch(
+                    [part[0], hashes, *map(pa.array, words)],
+                    ["node", "shingles", *_SKETCH],
+                )
 
-    own = documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
-    return own.mapInArrow(pack, "node bigint, shingles binary")
+    own = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(nodes, "node", "left_semi")
+    return own.mapInArrow(pack, ", ".join(["node bigint, shingles array<bigint>", *(f"{w} bigint" for w in _SKETCH)]))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``similarity`` per cent in common."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch[2], batch[3]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                linked.append(100 * common >= similarity * (len(x) + len(y) - common))
-            kept = pa.record_batch([batch[0], batch[1]], ["a", "b"])
-            yield kept.filter(pa.array(linked, pa.bool_()))
-
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "_x", "_y").mapInArrow(compare, "a bigint, b bigint")
+    common = F.size(F.array_intersect("_x", "_y"))
+    linked = 100 * common >= similarity * (F.size("_x") + F.size("_y") - common)
+    return pairs.join(first, "a").join(second, "b").where(linked).select("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -192,26 +197,30 @@ def _first_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _open_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _open_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of different groups within a bucket whose sketches allow a link.
 
     All members of a bucket's first group are compared with members of the others only, so a
-    large group that is already joined adds as many pairs as there are strangers in its bucket.
+    large group that is already joined adds no pairs of its own. A pair that shares several
+    buckets is taken from the first of them.
     """
     named = buckets.join(components, "node", "left").select(
-        "key", "node", "sketch", F.coalesce("component", "node").alias("component")
+        "key", "node", F.coalesce("component", "node").alias("component")
     )
     mixed = named.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("_last"))
-    members = named.join(mixed.where("first != _last").drop("_last"), "key")
-    strangers = members.where("component != first").select(
-        "key", F.col("node").alias("other"), F.col("sketch").alias("_s"), F.col("component").alias("_c")
+    members = materialize(named.join(mixed.where("first != _last").drop("_last"), "key"), "open-buckets")
+    # A node is in CHUNKS * WIDTH buckets at most.
+    known = members.groupBy("node").agg(F.collect_set("key").alias("keys")).join(sets.select("node", *_SKETCH), "node")
+    members = members.join(known, "node")
+    left, right = members.alias("l"), members.where("component != first").alias("r")
+    different = (F.col("l.component") != F.col("r.component")) & (
+        (F.col("l.component") == F.col("l.first")) | (F.col("l.node") < F.col("r.node"))
     )
-    different = (F.col("component") != F.col("_c")) & (
-        (F.col("component") == F.col("first")) | (F.col("node") < F.col("other"))
-    )
-    near = F.bit_count(F.col("sketch").bitwiseXOR(F.col("_s"))) <= SKETCH_DISTANCE
-    pairs = members.join(strangers, "key").where(different & near)
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    distance = sum((F.bit_count(F.col(f"l.{w}").bitwiseXOR(F.col(f"r.{w}"))) for w in _SKETCH), F.lit(0))
+    first_shared = F.array_min(F.array_intersect("l.keys", "r.keys")) == F.col("l.key")
+    same = F.col("l.key") == F.col("r.key")
+    pairs = left.join(right, same & different & (distance <= SKETCH_DISTANCE) & first_shared)
+    return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -229,14 +238,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("node")), "classes"
     )
     heads = signed.withColumnRenamed("doc_id", "node").join(classes, ["digest", "node"], "left_semi")
-    indexed = heads.select("node", "sketch", F.explode("keys").alias("key"))
+    indexed = heads.select("node", F.explode("keys").alias("key"))
     shared = indexed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     buckets = materialize(indexed.join(shared, "key"), "buckets")
 
     sets = materialize(_shingle_sets(documents, buckets.select("node").distinct()), "shingle-sets")
     edges = materialize(confirm(_first_pairs(buckets), sets), "links")
     components = materialize(connected_components(edges), "components")
-    more = materialize(confirm(_open_pairs(buckets, components), sets), "links")
+    more = materialize(confirm(_open_pairs(buckets, components, sets), sets), "links")
     if not more.isEmpty():
         components = connected_components(edges.unionByName(more))
     groups = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("_group"))

@@ -81,7 +81,7 @@ def test_index_finds_all_pairs_within_the_signature_distance():
         b = a.copy()
         changed = rng.choice(n, nd.CHUNKS * (nd.ERRORS + 1) - 1, replace=False)
         b[changed] = rng.integers(0, 2**63, len(changed), dtype=np.uint64)
-        keys, _ = nd.index_keys(np.stack([a, b]))
+        keys = nd.index_keys(np.stack([a, b]))
         assert set(keys[0]) & set(keys[1])
 
 
