@@ -10,11 +10,16 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import repeat
+import sys
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 _WORD_START = re.compile(r" (?=\S)")
+# A space that begins no word; texts without one can be split at every space.
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def splits_at_spaces(spec: dict) -> bool:
@@ -42,7 +47,7 @@ class WordMemoEncoder:
     ``max_words`` bounds the memo; when it is full it is emptied and fills again.
     """
 
-    def __init__(self, definition: bytes, dtype: str = "<u4", max_words: int = 300_000):
+    def __init__(self, definition: bytes, dtype: str = "<u4", max_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
@@ -50,11 +55,30 @@ class WordMemoEncoder:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.by_word = splits_at_spaces(spec)
         self.dtype = np.dtype(dtype)
+        self.code = self.dtype.char
         self.max_words = max_words
+        # Byte-level vocabularies without a normalizer write a leading space as this letter.
+        self.after_space = None
+        if self.by_word and not spec.get("normalizer"):
+            vocabulary = self.tokenizer.get_vocab()
+            self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.memo: dict[str, bytes] = {}
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.asarray(ids, dtype=self.dtype).tobytes()
+        return array(self.code, ids).tobytes() if sys.byteorder == "little" else np.array(ids, self.dtype).tobytes()
+
+    def _encode_words(self, words: set[str]) -> Iterator[bytes]:
+        """Packed ids of each word after a space."""
+        joined = " " + " ".join(words)
+        if self.after_space is None or joined.count(" ") != len(words):
+            found = self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
+            return (self._pack(encoding.ids) for encoding in found)
+        # One call for all: a token with a leading space begins the next word.
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+        data, size = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
+        cuts = [*(np.flatnonzero(self.after_space[ids]) * size).tolist(), len(data)]
+        return (data[a:b] for a, b in pairwise(cuts))
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of ``text``; null counts as empty."""
@@ -62,17 +86,16 @@ class WordMemoEncoder:
             return b""
         if not self.by_word or any(s in text for s in self.special):
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = _WORD_START.split(text)
-        words = [first, *map("".join, zip(repeat(" "), rest))]
-        memo = self.memo
-        missing = [w for w in dict.fromkeys(words) if w not in memo]
+        words = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        memo = self.memo  # of words that follow a space
+        missing = set(words[1:]).difference(memo)
         if missing:
             if len(memo) + len(missing) > self.max_words:
                 memo.clear()
-                missing = list(dict.fromkeys(words))
-            for word, encoding in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                memo[word] = self._pack(encoding.ids)
-        return b"".join(map(memo.__getitem__, words))
+                missing = set(words[1:])
+            memo.update(zip(missing, self._encode_words(missing)))
+        first = self._pack(self.tokenizer.encode(words[0], add_special_tokens=False).ids)
+        return first + b"".join(map(memo.__getitem__, words[1:]))
 
 
 _ENCODERS: dict[tuple[int, str], WordMemoEncoder] = {}
