@@ -63,7 +63,9 @@ def conform(df: DataFrame, schema: Sequence[tuple[str, str]], keep_blank: Iterab
         if name in df.columns:
             c = F.col(name) if name in keep_blank else blank_to_null_col(name)
             if dtype == "bigint":
-                c = F.when(c.rlike(r"^[0-9]+$") | c.isNull(), c).otherwise(
+                # Digits that do not fit are refused as well, whatever the session's cast mode.
+                fits = c.cast("string").rlike(r"\A[0-9]+\z") & c.try_cast("bigint").isNotNull()
+                c = F.when(fits | c.isNull(), c).otherwise(
                     F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), c.cast("string")))
                 )
             out.append(c.cast(dtype).alias(name))

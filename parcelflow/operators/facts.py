@@ -84,14 +84,11 @@ def page_chains(pages: DataFrame) -> DataFrame:
         step = reached.join(jumps[k], "url").select(
             "head_url", F.col("succ").alias("url"), (F.col("position") + F.lit(2 ** k)).alias("position")
         )
-        reached = materialize(reached.unionByName(step), "page-chain")
-
-    first_seen = reached.groupBy("head_url", "url").agg(F.min("position").alias("_first"))
-    repeats = reached.join(first_seen, ["head_url", "url"]).where(F.col("position") > F.col("_first"))
-    cutoff = repeats.groupBy("head_url").agg(F.min("position").alias("_cut"))
-    return reached.join(cutoff, "head_url", "left").where(
-        F.col("_cut").isNull() | (F.col("position") < F.col("_cut"))
-    ).select("head_url", "position", "url")
+        # A page that a cycle reaches again keeps its first position, so the frontier never
+        # outgrows the result.
+        first = reached.unionByName(step).groupBy("head_url", "url").agg(F.min("position").alias("position"))
+        reached = materialize(first, "page-chain")
+    return reached.select("head_url", "position", "url")
 
 
 def chain_pages(pages: DataFrame) -> DataFrame:

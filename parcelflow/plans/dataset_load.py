@@ -104,7 +104,8 @@ def load_dataset_snapshots(
     )
     repaired = geo.repaired_entities(geo.published_from_parsed(checked))
     folder, written = store.stage_partitions("entity", repaired)
-    failed = sorted(observed.get["failed"])
+    # Without entity rows nothing is observed; such sources still publish their retired ids.
+    failed = [] if not written and loadable.isEmpty() else sorted(observed.get["failed"])
     loaded = [s for s in candidates if s not in set(failed)]
     result = DatasetLoadResult(loaded=loaded, failed=failed)
     if not loaded:

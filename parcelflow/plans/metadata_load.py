@@ -15,6 +15,7 @@ from parcelflow.operators import catalogue, exports
 from parcelflow.operators.catalogue import valid_datasets
 from parcelflow.plans import dataset_load as dl
 from parcelflow.plans.store import ServedStore
+from parcelflow.session import materialize
 from parcelflow.sources.tables import Tables
 
 METADATA_SOURCE = "catalogue"
@@ -106,14 +107,13 @@ def publish_metadata_table(store: ServedStore, table: str, extract: DataFrame, h
 def prune_served_entities(store: ServedStore, valid: DataFrame) -> list[str]:
     """Drop the served entity partitions of datasets that are no longer valid.
 
-    Rows without a dataset live in the default partition and are spared. Only partition
+    Rows without a dataset live in the default partition and are spared; without any valid
+    dataset all others go. Only partition
     names (one per dataset) reach the driver. Returns the dropped dataset names.
     """
     if not store.exists("entity"):
         return []
     keep = {r.dataset for r in valid.select("dataset").distinct().collect()}
-    if not keep:
-        raise ValueError("no valid datasets: refusing to prune every dataset's rows")
     rows = store.spark.sql(f"SHOW PARTITIONS {store.name('entity')}").collect()
     names = [r[0].split("=", 1)[1] for r in rows]
     spark_utils = store.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -131,11 +131,24 @@ def _sql_text(value: str) -> str:
 
 
 def load_metadata_snapshot(store: ServedStore, tables: Tables) -> DataFrame:
-    """Publish the seven catalogue tables and prune entities; returns served row counts."""
+    """Publish the seven catalogue tables and prune entities; returns served row counts.
+
+    All eight extracts are produced before the first table is replaced, so one that fails
+    leaves every served table as it was. The lookup extract is produced but not served.
+    """
     extracts = metadata_extracts(tables)
     ensure_metadata_tables(store)
-    for table, extract_name in SERVED_FROM_EXTRACT.items():
-        publish_metadata_table(store, table, extracts[extract_name])
+    served = {name: table for table, name in SERVED_FROM_EXTRACT.items()}
+    staged = {}
+    for name in EXTRACT_ORDER:
+        if name in served:
+            staged[served[name]] = store.stage_table(served[name], extracts[name])
+        else:
+            materialize(extracts[name], "metadata-extract")
+    for table, folder in staged.items():
+        # A blank extract keeps the old rows.
+        if not store.spark.read.parquet(folder).isEmpty():
+            store.swap_in(table, folder)
     prune_served_entities(store, valid_datasets(tables.spec_dataset))
     return served_table_counts(store)
 

@@ -38,11 +38,10 @@ class DatasetPages(InputPartition):
 
 
 class FactPageReader(DataSourceReader):
-    def __init__(self, datasets: list[str], url_template: str, timeout: float, max_pages: int):
+    def __init__(self, datasets: list[str], url_template: str, timeout: float):
         self.datasets = datasets
         self.url_template = url_template
         self.timeout = timeout
-        self.max_pages = max_pages
 
     def partitions(self) -> Sequence[InputPartition]:
         return [DatasetPages(d) for d in self.datasets]
@@ -50,7 +49,7 @@ class FactPageReader(DataSourceReader):
     def read(self, partition: DatasetPages) -> Iterator[tuple]:
         url = self.url_template.format(dataset=partition.dataset)
         seen: set[str] = set()
-        while url and url not in seen and len(seen) < self.max_pages:
+        while url and url not in seen:
             seen.add(url)
             with urllib.request.urlopen(url, timeout=self.timeout) as response:
                 body = response.read().decode("utf-8")
@@ -73,7 +72,6 @@ class FactPageSource(DataSource):
             json.loads(self.options["datasets"]),
             self.options["url_template"],
             float(self.options.get("timeout", "60")),
-            int(self.options.get("max_pages", "1000000")),
         )
 
 
