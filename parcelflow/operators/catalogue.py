@@ -85,6 +85,24 @@ def dataset_freshness(
     return freshness_from_attempts(resource, publisher_source, spec_dataset, attempts)
 
 
+def freshness_by_collection(freshness: DataFrame, spec_dataset: DataFrame) -> DataFrame:
+    """Freshness of each collection, the unit in which snapshots and facts are fetched.
+
+    Every named collection has a row, also when none of its datasets was ever collected.
+    Dates are compared as text.
+    """
+    key = freshness.columns[0]
+    known = freshness.select(F.col(key).alias("dataset"), "last_updated", "last_collection_attempt", F.lit(1).alias("_hit"))
+    named = spec_dataset.where(F.col("collection") != "").select("dataset", "collection")
+    return named.join(known, "dataset", "left").groupBy("collection").agg(
+        F.count(F.lit(1)).alias("datasets"),
+        F.count("_hit").alias("collected_datasets"),
+        F.max("last_updated").alias("last_updated"),
+        F.min("last_updated").alias("oldest_update"),
+        F.max("last_collection_attempt").alias("last_collection_attempt"),
+    )
+
+
 def collection_log_attempts(collection_log: DataFrame) -> DataFrame:
     """Latest collection attempt per endpoint (one row per endpoint with any attempt)."""
     return collection_log.groupBy("endpoint").agg(F.max("entry_date").alias("last_attempt"))

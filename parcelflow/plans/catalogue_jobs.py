@@ -60,3 +60,8 @@ def dataset_publication(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_publication_approx(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.dataset_publication_approx(Tables(spark, folder).publisher_source)
+
+
+def dataset_freshness_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """How fresh each collection is: its latest and oldest dataset update and its last attempt."""
+    return catalogue.freshness_by_collection(dataset_freshness(spark, folder), Tables(spark, folder).spec_dataset)

@@ -85,3 +85,21 @@ def test_publication_estimate_at_large_cardinality(spark):
         for i in (1, 2):
             tolerance = 1 if e[i] < 20 else 0.05 * e[i]
             assert abs(approx[key][i] - e[i]) <= tolerance
+
+
+def test_freshness_by_collection(spark, sf_small, odd_dir):
+    from parcelflow.plans import catalogue_jobs
+
+    for folder in (sf_small, odd_dir):
+        fresh = {r[0]: r for r in catalogue_jobs.dataset_freshness(spark, folder).collect()}
+        groups = {}
+        for r in spark.read.parquet(f"{folder}/spec_dataset.parquet").collect():
+            if r.collection:
+                groups.setdefault(r.collection, []).append(fresh.get(r.dataset))
+        want = set()
+        for name, rows in groups.items():
+            known = [r for r in rows if r]
+            updated = [r.last_updated for r in known if r.last_updated is not None]
+            attempts = [r.last_collection_attempt for r in known if r.last_collection_attempt is not None]
+            want.add((name, len(rows), len(known), max(updated, default=None), min(updated, default=None), max(attempts, default=None)))
+        assert {tuple(r) for r in catalogue_jobs.dataset_freshness_by_collection(spark, folder).collect()} == want
