@@ -52,8 +52,8 @@ def encode_pieces(
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 rows: list[list] = [[] for _ in names]
-                for k, t in enumerate(part[1]):
-                    ids = encoder.encode(t.as_py()) + end
+                for k, encoded_text in enumerate(encoder.encode(t.as_py() for t in part[1])):
+                    ids = encoded_text + end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

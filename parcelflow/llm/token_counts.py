@@ -51,7 +51,7 @@ def count_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared.value, "<u4")
         for batch in batches:
-            counts = [len(encoder.encode(t.as_py())) // encoder.dtype.itemsize for t in batch["_text"]]
+            counts = [len(ids) // encoder.dtype.itemsize for ids in encoder.encode(t.as_py() for t in batch["_text"])]
             yield pa.record_batch([batch["digest"], pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     def known() -> DataFrame:

@@ -78,8 +78,8 @@ def write_token_files(
 
         def encoded() -> Iterator[bytes]:
             for batch in batches:
-                for k, t in zip(batch[0], batch[1]):
-                    ids = encoder.encode(t.as_py()) + end
+                for k, encoded_text in zip(batch[0], encoder.encode(t.as_py() for t in batch[1])):
+                    ids = encoded_text + end
                     keys.append(NO_KEY if k.as_py() is None else k.as_py())
                     offsets.append(offsets[-1] + len(ids) // encoder.dtype.itemsize)
                     yield ids

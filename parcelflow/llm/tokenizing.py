@@ -12,14 +12,16 @@ import json
 import re
 import sys
 from array import array
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 _WORD_START = re.compile(r" (?=\S)")
 # A space that begins no word; texts without one can be split at every space.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+_MARK = " \x01"
+# Texts are encoded in groups of about this size; a longer text is a group of its own.
+_GROUP_CHARACTERS = 500_000
 
 
 def splits_at_spaces(spec: dict) -> bool:
@@ -63,39 +65,67 @@ class WordMemoEncoder:
             vocabulary = self.tokenizer.get_vocab()
             self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
             self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        # Tokenizers that drop spaces give this control character, set between words, one id of its own.
+        mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if self.by_word and self.after_space is None and len(mark) == 1 else None
         self.memo: dict[str, bytes] = {}
 
     def _pack(self, ids: list[int]) -> bytes:
         return array(self.code, ids).tobytes() if sys.byteorder == "little" else np.array(ids, self.dtype).tobytes()
 
     def _encode_words(self, words: set[str]) -> Iterator[bytes]:
-        """Packed ids of each word after a space."""
-        joined = " " + " ".join(words)
-        if self.after_space is None or joined.count(" ") != len(words):
-            found = self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-            return (self._pack(encoding.ids) for encoding in found)
-        # One call for all: a token with a leading space begins the next word.
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
-        data, size = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
-        cuts = [*(np.flatnonzero(self.after_space[ids]) * size).tolist(), len(data)]
-        return (data[a:b] for a, b in pairwise(cuts))
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of ``text``; null counts as empty."""
-        if not text:
-            return b""
+        """Packed ids of each word after a space, from one call for all words where their ends can be told."""
+        between = " " if self.mark is None else f"{_MARK} "
+        joined = " " + between.join(words)
+        if self.mark is not None or (self.after_space is not None and joined.count(" ") == len(words)):
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int64)
+            if self.mark is None:
+                starts = np.flatnonzero(self.after_space[ids])
+                ends = [*starts[1:].tolist(), len(ids)]
+            else:
+                ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+                starts = np.array([0, *(end + 1 for end in ends[:-1])])
+            if len(ends) == len(words):
+                data, size = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
+                return (data[a * size : b * size] for a, b in zip(starts.tolist(), ends))
+        found = self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
+        return (self._pack(encoding.ids) for encoding in found)
+
+    def _split(self, text: str) -> list[str] | None:
+        """A text's words, or none if it must be encoded whole."""
         if not self.by_word or any(s in text for s in self.special):
-            return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        words = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+            return None
+        return _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text; null counts as empty.
+
+        Texts are taken in groups, so that the tokenizer gets the new words of many texts in one call.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= _GROUP_CHARACTERS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         memo = self.memo  # of words that follow a space
-        missing = set(words[1:]).difference(memo)
+        split = [self._split(text) for text in texts]
+        later = [words[1:] for words in split if words]
+        missing = set().union(*later).difference(memo)
         if missing:
             if len(memo) + len(missing) > self.max_words:
                 memo.clear()
-                missing = set(words[1:])
+                missing = set().union(*later)
             memo.update(zip(missing, self._encode_words(missing)))
-        first = self._pack(self.tokenizer.encode(words[0], add_special_tokens=False).ids)
-        return first + b"".join(map(memo.__getitem__, words[1:]))
+        # What is left to the tokenizer itself: texts that cannot be split, and first words.
+        heads = (text if words is None else words[0] for text, words in zip(texts, split))
+        for head, words in zip(heads, split):
+            first = self._pack(self.tokenizer.encode(head, add_special_tokens=False).ids) if head else b""
+            yield first + b"".join(map(memo.__getitem__, words[1:])) if words else first
 
 
 _ENCODERS: dict[tuple[int, str], WordMemoEncoder] = {}

@@ -10,7 +10,7 @@ from parcelflow.llm import jobs, packing, token_counts, token_files
 from parcelflow.llm.tokenizing import WordMemoEncoder
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\u00a0", "\x1c", "a", "The", "'s", "'", "9", "ß", "é", "e\u0301", "\u0301", "中", "!", "<|endoftext|>", "Σ", "🙂"])
+PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x01", "a", "The", "'s", "'", "9", "ß", "é", "e\u0301", "\u0301", "中", "!", "<|endoftext|>", "Σ", "🙂"])
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def encoders(tokenizer_path):
 def test_memo_gives_the_ids_of_whole_texts(encoders, parts):
     text = "".join(parts)
     for memo, plain in encoders.values():
-        assert np.frombuffer(memo.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(next(memo.encode([text])), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def _ids(tokenizer_path, name, text):
