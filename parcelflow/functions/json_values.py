@@ -39,8 +39,11 @@ def value_text(value: Column | str) -> Column:
     """A value as text: strings unquoted and unchanged, numbers in decimal, lists as JSON."""
     v = _v(value)
     t = variant_type(v)
+    # A number with an exponent is held as a double; without a fraction it is a whole number.
+    double = F.when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double"))
+    whole = F.when(double == F.rint(double), double.try_cast("decimal(38,0)").cast("string"))
     return F.when(t.startswith("ARRAY") | t.startswith("OBJECT"), F.to_json(v)).otherwise(
-        F.try_variant_get(v, "$", "string")
+        F.coalesce(whole, F.try_variant_get(v, "$", "string"))
     )
 
 
@@ -50,9 +53,16 @@ def field(obj: Column | str, key: str) -> Column:
 
 
 def normalised(obj: Column | str, key: str, dtype: str = "string") -> Column:
-    """``key``'s value with falsy values turned into NULL, as ``dtype``."""
+    """``key``'s value with falsy values turned into NULL, as ``dtype`` (string or bigint).
+
+    A value that is not falsy and no whole number that fits fails the job where one is needed.
+    """
     v = field(obj, key)
-    typed = value_text(v) if dtype == "string" else F.try_variant_get(v, "$", dtype)
+    typed = value_text(v)
+    if dtype == "bigint":
+        number = F.when(typed.rlike(r"\A-?[0-9]+\z"), typed.try_cast("bigint"))
+        refused = F.raise_error(F.concat(F.lit(f"{key} is not a whole number: "), typed))
+        typed = F.when(number.isNotNull(), number).otherwise(refused.cast("bigint"))
     return F.when(is_falsy(v), F.lit(None).cast(dtype)).otherwise(typed)
 
 

@@ -154,6 +154,54 @@ def freshness_from_attempts(
     )
 
 
+def endpoint_health(publisher_source: DataFrame, collection_log: DataFrame) -> DataFrame:
+    """Per publishing endpoint: attempts, last success, failures since then, and the datasets that depend on it.
+
+    Repeated log rows are one attempt; rows without a valid time are ignored. An endpoint that
+    was never tried has no times.
+    """
+    endpoints = (
+        publisher_source.where(F.col("endpoint") != "")
+        .select("endpoint", F.explode_outer("pipelines").alias("dataset"))
+        .groupBy("endpoint")
+        .agg(F.sort_array(F.collect_set("dataset")).alias("datasets"))
+    )
+    text = F.when(
+        F.col("entry_date").rlike(r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\dZ?\z"), F.substring("entry_date", 1, 19)
+    )
+    timed = collection_log.distinct().select(
+        "endpoint", text.try_cast("timestamp_ntz").alias("time"), F.col("status").eqNullSafe("200").alias("ok")
+    )
+    # Attempts at the same time are counted before the join, so a busy endpoint moves few rows.
+    attempts = (
+        timed.where(F.col("time").isNotNull())
+        .groupBy("endpoint", "time")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("ok")).alias("failures"))
+    )
+    succeeded = attempts.where("failures < n").groupBy("endpoint").agg(F.max("time").alias("last_success"))
+    later = (F.col("failures") > 0) & (F.col("last_success").isNull() | (F.col("time") > F.col("last_success")))
+    tried = (
+        attempts.join(succeeded, "endpoint", "left")
+        .groupBy("endpoint")
+        .agg(
+            F.sum("n").alias("attempts"),
+            F.max("time").alias("last_attempt"),
+            F.max("last_success").alias("last_success"),
+            F.sum(F.when(later, F.col("failures"))).alias("failures_since_success"),
+            F.min(F.when(later, F.col("time"))).alias("failing_since"),
+        )
+    )
+    return endpoints.join(tried, "endpoint", "left").select(
+        "endpoint",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        "last_attempt",
+        "last_success",
+        F.coalesce("failures_since_success", F.lit(0)).cast("bigint").alias("failures_since_success"),
+        "failing_since",
+        "datasets",
+    )
+
+
 def dataset_publication(publisher_source: DataFrame) -> DataFrame:
     """Per dataset name: organisations expected to publish it, and those with an endpoint.
 

@@ -65,3 +65,8 @@ def dataset_publication_approx(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_freshness_by_collection(spark: SparkSession, folder: str) -> DataFrame:
     """How fresh each collection is: its latest and oldest dataset update and its last attempt."""
     return catalogue.freshness_by_collection(dataset_freshness(spark, folder), Tables(spark, folder).spec_dataset)
+
+
+def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalogue.endpoint_health(t.publisher_source, t.collection_log)

@@ -93,7 +93,31 @@ def load_dataset_snapshots(
     candidates = sorted(r.source for r in snapshot_sources(entity_rows, old_rows, spec_dataset).collect())
     if not candidates:
         return DatasetLoadResult()
-    loadable = geo.loadable_rows(entity_rows, spec_dataset, candidates)
+    return publish_sources(
+        store,
+        geo.loadable_rows(entity_rows, spec_dataset, candidates),
+        conform_old_entities(export_old_entity(old_rows)),
+        candidates,
+        complex_datasets=complex_datasets,
+        max_vertices=max_vertices,
+    )
+
+
+def publish_sources(
+    store: ServedStore,
+    loadable: DataFrame,
+    old_entities: DataFrame,
+    sources: Sequence[str],
+    keep_entities: Sequence[str] = (),
+    keep_old_entities: Sequence[str] = (),
+    complex_datasets: Sequence[str] = COMPLEX_DATASETS,
+    max_vertices: int = 256,
+) -> DatasetLoadResult:
+    """Publish ``sources`` from their entity rows and retired ids, both written before any swap.
+
+    A source without rows in a table is cleared there, unless it is named in that table's
+    ``keep`` list.
+    """
     # One pass over the snapshot: every candidate row is parsed once; sources with
     # unparseable WKT are collected by an observation on that pass (a set of at most one
     # name per source), and their staged partitions are simply never published.
@@ -106,14 +130,15 @@ def load_dataset_snapshots(
     folder, written = store.stage_partitions("entity", repaired)
     # Without entity rows nothing is observed; such sources still publish their retired ids.
     failed = [] if not written and loadable.isEmpty() else sorted(observed.get["failed"])
-    loaded = [s for s in candidates if s not in set(failed)]
+    loaded = [s for s in sources if s not in set(failed)]
     result = DatasetLoadResult(loaded=loaded, failed=failed)
     if not loaded:
         return result
-    store.swap_partitions("entity", folder, [v for v in written if v in set(loaded)], replace=loaded)
-
-    old_extract = export_old_entity(old_rows.where(F.col("source").isin(loaded)))
-    store.replace_partitions("old_entity", conform_old_entities(old_extract), replace=loaded)
+    old_folder, old_written = store.stage_partitions("old_entity", old_entities.where(F.col("dataset").isin(loaded)))
+    store.swap_partitions(
+        "entity", folder, [v for v in written if v in set(loaded)], replace=set(loaded) - set(keep_entities)
+    )
+    store.swap_partitions("old_entity", old_folder, old_written, replace=set(loaded) - set(keep_old_entities))
 
     complex_loaded = [d for d in loaded if d in set(complex_datasets)]
     if complex_loaded:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.functions.sequence import sequence_number
 from parcelflow.operators import catalogue
 from parcelflow.operators import geometry as geo
 from parcelflow.operators import maintenance as mt
@@ -17,6 +18,7 @@ from parcelflow.operators.exports import export_entity as export_entity_rows
 from parcelflow.operators.exports import export_old_entity as export_old_entity_rows
 from parcelflow.operators.exports import export_organisation as export_organisation_rows
 from parcelflow.plans import dataset_load as dl
+from parcelflow.plans import extract_load as xl
 from parcelflow.plans import metadata_load as ml
 from parcelflow.plans.store import ServedStore, jvm_escape
 from parcelflow.session import fresh_path
@@ -43,8 +45,15 @@ def _replace_inputs(spark: SparkSession, folder: str, source: str) -> tuple[Data
 
 
 def replace_dataset_entities(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Publish all other snapshots' rows, then swap in the rows of one dataset."""
     existing, incoming = _replace_inputs(spark, folder, source)
-    return mt.replace_dataset(existing, incoming, source)
+    store = ServedStore(spark)
+    kinds = dict(existing.dtypes)
+    columns = [c for c in existing.columns if c != "dataset"] + ["dataset"]
+    store.ensure_table("entity_extract", ", ".join(f"{c} {kinds[c]}" for c in columns), "dataset")
+    existing.select(*columns).write.insertInto(store.name("entity_extract"))
+    store.replace_partitions("entity_extract", incoming, replace=[source])
+    return store.read("entity_extract").select(*existing.columns)
 
 
 def replace_dataset_counts(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -135,7 +144,8 @@ def replace_metadata_table(spark: SparkSession, folder: str) -> DataFrame:
     organisation = Tables(spark, folder).organisation
     incoming = export_organisation_rows(organisation)
     half = organisation.count() // 2
-    existing = export_organisation_rows(organisation.orderBy("organisation").limit(half))
+    numbered = sequence_number(organisation, ["organisation"], "_number")
+    existing = export_organisation_rows(numbered.where(F.col("_number") <= half).drop("_number"))
     store = ServedStore(spark)
     ml.ensure_metadata_tables(store)
     store.replace_table("organisation", existing)
@@ -299,3 +309,16 @@ def write_entity_extracts(spark: SparkSession, folder: str, root: str | None = N
             )
         )
     return results[0].unionByName(results[1])
+
+
+def load_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the extract files of every snapshot and of the catalogue, then load the served tables from them."""
+    t = Tables(spark, folder)
+    root = fresh_path(spark, "extracts")
+    write_entity_extracts(spark, folder, root)
+    for name, rows in ml.metadata_extracts(t).items():
+        write_pipe_csv(rows, f"{root}/catalogue/{name}")
+    store = ServedStore(spark)
+    xl.load_metadata_extracts(store, f"{root}/catalogue")
+    xl.load_source_extracts(store, root, snapshot_manifest(spark, folder), t.spec_dataset)
+    return dl.served_entities(store)
