@@ -31,6 +31,7 @@ REPAIR_TYPE = (
     "struct<is_valid:boolean,is_simple:boolean,candidate:boolean,repair_type:string,"
     "outcome:string,changed:boolean,wkb:binary,geometry_type:string,parts:bigint,area:double>"
 )
+BOUNDS_TYPE = "struct<min_x:double,min_y:double,max_x:double,max_y:double>"
 SUBDIVIDE_TYPE = "array<struct<wkb:binary,vertices:bigint,area:double>>"
 
 _UDFS = {
@@ -38,6 +39,9 @@ _UDFS = {
     "pf_geom_measure": ("Measure", MEASURE_TYPE),
     "pf_geom_repair": ("Repair", REPAIR_TYPE),
     "pf_geom_subdivide": ("Subdivide", SUBDIVIDE_TYPE),
+    "pf_geom_bounds": ("Bounds", BOUNDS_TYPE),
+    "pf_geom_holds_point": ("HoldsPoint", "boolean"),
+    "pf_geom_shared_area": ("SharedArea", "double"),
     "pf_geom_as_text": ("AsText", "string"),
 }
 
@@ -111,3 +115,18 @@ def subdivide(wkb: Column | str, max_vertices: int = 256) -> Column:
 def as_text(wkb: Column | str) -> Column:
     """WKT text of a WKB geometry."""
     return F.call_function("pf_geom_as_text", F.col(wkb) if isinstance(wkb, str) else wkb)
+
+
+def bounds(wkb: Column | str) -> Column:
+    """struct(min_x, min_y, max_x, max_y) of a WKB geometry; null without coordinates."""
+    return F.call_function("pf_geom_bounds", F.col(wkb) if isinstance(wkb, str) else wkb)
+
+
+def holds_point(wkb: Column, x: Column, y: Column) -> Column:
+    """Whether a place lies in a WKB geometry or on its outline."""
+    return F.call_function("pf_geom_holds_point", wkb, x, y)
+
+
+def shared_area(first: Column, second: Column) -> Column:
+    """Planar area that two valid WKB geometries share."""
+    return F.call_function("pf_geom_shared_area", first, second)

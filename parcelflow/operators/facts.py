@@ -10,8 +10,9 @@ supplied column) followed by one outer join with the existing table.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions import json_values as J
@@ -225,8 +226,8 @@ def check_applicable(objects: DataFrame) -> None:
         raise FactSyncError(f"fact object cannot be applied: {bad[0].asDict()}")
 
 
-def latest_supplied(objects: DataFrame) -> DataFrame:
-    """Per fact: for each column, the last supplied value wrapped as struct(v), or NULL.
+def latest_supplied(objects: DataFrame, keys: Sequence[str] = ("fact",)) -> DataFrame:
+    """Per fact (or other ``keys``): for each column, the last supplied value wrapped as struct(v), or NULL.
 
     A column is set by an object when its page's first object carries the key; the
     wrapper distinguishes "set to NULL" from "never set".
@@ -236,7 +237,7 @@ def latest_supplied(objects: DataFrame) -> DataFrame:
         for c in FACT_NAMES
         if c != "fact"
     ]
-    return objects.groupBy("fact").agg(*aggs)
+    return objects.groupBy(*keys).agg(*aggs)
 
 
 def upsert_facts(target: DataFrame | None, objects: DataFrame) -> DataFrame:
@@ -253,6 +254,29 @@ def upsert_facts(target: DataFrame | None, objects: DataFrame) -> DataFrame:
     return merged.select("fact", *cols)
 
 
+def fact_changes(chained: DataFrame, objects: DataFrame) -> DataFrame:
+    """What each chain changed in the fact table, one row per chain and changed fact.
+
+    Chains are applied in their order to an empty table. Every chain's objects are first
+    folded into one row per fact, so the window over a fact holds one row per chain.
+    """
+    folded = latest_supplied(objects, ["head_fetched_at", "head_url", "fact"])
+    chains = Window.partitionBy("fact").orderBy("head_fetched_at", "head_url")
+    so_far = chains.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    served = folded.select(
+        "head_fetched_at", "head_url", "fact",
+        F.struct(*[
+            F.last(c, ignorenulls=True).over(so_far).getField("v").cast(t).alias(c) for c, t in FACT_COLUMNS if c != "fact"
+        ]).alias("_after"),
+    ).withColumn("_before", F.lag("_after").over(chains))
+    changed = served.where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_after")))
+    first_pages = chained.where(F.col("position") == 0).select("head_url", "dataset")
+    return changed.join(first_pages, "head_url").select(
+        "head_url", F.col("head_fetched_at").alias("fetched_at"), "dataset", "fact",
+        F.when(F.col("_before").isNull(), "insert").otherwise("update").alias("change"), "_after.*",
+    )
+
+
 def synced_datasets(catalogue: DataFrame) -> DataFrame:
     """Datasets whose facts are synced: served in the catalogue with a collection."""
     return catalogue.where(F.col("collection").isNotNull()).select("dataset").distinct()

@@ -85,6 +85,14 @@ def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_
     return sync_fact_objects(later, store, existing)
 
 
+def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts and updates that each fetched chain made in the served fact table."""
+    chained = synced_chains(Tables(spark, folder))
+    objects = facts.fact_objects(chained)
+    facts.check_applicable(objects)
+    return facts.fact_changes(chained, objects)
+
+
 def fact_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     chained = synced_chains(Tables(spark, folder))
     return facts.fact_load_counts(chained, facts.fact_objects(chained))
