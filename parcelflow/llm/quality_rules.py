@@ -23,6 +23,8 @@ WINDOW = 5
 TOP = 10_000
 
 LANGUAGES = ("en", "de", "fr", "es")
+# The stratum of all documents together; its cutoffs serve strata with too few labels.
+POOLED = "all"
 
 
 def repeated_words(words: Column) -> Column:
@@ -149,8 +151,8 @@ def select_cutoffs(
     ``risk`` is the share of good documents of a stratum that all rules together may reject;
     it holds for every stratum at once with probability 1 - ``doubt``. Among cutoffs that keep
     the guarantee, the highest is taken that still rejects ``keep_power`` of the bad documents
-    the lowest would reject. Rules that reject under ``least_power`` of the bad are left out, as
-    are strata with too few labelled good documents.
+    the lowest would reject. Rules that reject under ``least_power`` of the bad get a null cutoff.
+    Strata with too few labelled good documents are left out.
     """
     tests = n_strata * len(rules)
     values = F.array(*[F.struct(F.lit(r).alias("rule"), v.alias("value")) for r, v in rules.items()])
@@ -173,9 +175,10 @@ def select_cutoffs(
     totals = steps.select("stratum", "n_good").distinct()
     limits = totals.select("stratum", allowed_above(F.col("n_good"), risk / len(rules), doubt / tests).alias("allowed"))
     valid = steps.join(limits, "stratum").where(F.col("good_above") <= F.col("allowed"))
-    most = valid.withColumn("_most", F.max("bad_above").over(group)).where(F.col("_most") >= least_power * F.col("n_bad"))
-    chosen = most.where((F.col("bad_above") >= keep_power * F.col("_most")) & (F.col("_most") > 0))
-    return chosen.groupBy("stratum", "rule").agg(F.max("value").alias("cutoff"))
+    most = valid.withColumn("_most", F.max("bad_above").over(group))
+    useful = (F.col("_most") > 0) & (F.col("_most") >= least_power * F.col("n_bad"))
+    chosen = F.when(useful & (F.col("bad_above") >= keep_power * F.col("_most")), F.col("value"))
+    return most.groupBy("stratum", "rule").agg(F.max(chosen).alias("cutoff"))
 
 
 def language_stratum(lang: Column, languages: Sequence[str] = LANGUAGES) -> Column:
@@ -186,7 +189,10 @@ def language_stratum(lang: Column, languages: Sequence[str] = LANGUAGES) -> Colu
 def apply_rules(
     statistics: DataFrame, cutoffs: DataFrame, stratum: Column, rules: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``base_failed`` and ``kept``; a document goes if the base rule or any cutoff rejects it."""
+    """Add ``base_failed`` and ``kept``; a document goes if the base rule or any cutoff rejects it.
+
+    Strata that ``cutoffs`` leaves out are judged by the cutoffs of the stratum ``POOLED``.
+    """
     # One row of at most strata times rules cutoffs.
     table = cutoffs.agg(
         F.map_from_entries(
@@ -196,7 +202,8 @@ def apply_rules(
     joined = statistics.crossJoin(F.broadcast(table))
     rejected = F.lit(False)
     for rule, value in rules.items():
-        limit = F.try_element_at("_cutoffs", F.concat_ws("\n", stratum, F.lit(rule)))
+        own, pooled = F.concat_ws("\n", stratum, F.lit(rule)), F.lit(f"{POOLED}\n{rule}")
+        limit = F.try_element_at("_cutoffs", F.when(F.map_contains_key("_cutoffs", own), own).otherwise(pooled))
         rejected = rejected | F.coalesce(value > limit, F.lit(False))
     failed = base_failed()
     return joined.withColumns({"base_failed": failed, "kept": ~failed & ~rejected}).drop("_cutoffs")
@@ -207,11 +214,16 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id, text and lang; other columns pass through, except those with the
     names of added ones. ``labels`` has doc_id and quality. Rows without a
-    label take no part in learning. Without labelled rows only the base rule rejects.
+    label take no part in learning. Languages with too few labelled good documents for cutoffs
+    of their own get those learned over all languages together, whose guarantee holds for the
+    documents of all languages together and not for each one. If even all labels together are
+    too few for the guarantee, only the base rule rejects.
     """
     statistics = materialize(text_statistics(documents), "text-statistics")
     rules, stratum = rule_values(), language_stratum(F.col("lang"))
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).select("doc_id", "quality").distinct()
     learned = statistics.where(~base_failed()).join(known, "doc_id")
-    cutoffs = select_cutoffs(learned, stratum, len(LANGUAGES) + 1, rules)
+    # Every row counts in its own stratum and in the pooled one.
+    twice = learned.withColumn("_stratum", F.explode(F.array(stratum, F.lit(POOLED))))
+    cutoffs = select_cutoffs(twice, F.col("_stratum"), len(LANGUAGES) + 2, rules)
     return apply_rules(statistics, cutoffs, stratum, rules)
