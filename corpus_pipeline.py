@@ -37,10 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a window of a benchmark item."""
-    found = decontamination.find_windows(docs, jobs.read_table(spark, sf_dir, "benchmark"))
-    leaks = materialize(found.where(F.size("spans") > 0).select("doc_id"), "benchmark-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a window of a benchmark item.
+
+    Every row is judged by its own text, also without a doc_id or with one that other rows share.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    found = decontamination.find_windows(
+        docs.select(row.alias("row"), "text"), jobs.read_table(spark, sf_dir, "benchmark"), key="row"
+    )
+    leaks = materialize(found.where(F.size("spans") > 0).select("row.doc_id", "row.digest"), "benchmark-leaks")
+    same = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["digest"])
+    return docs.join(leaks, same, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

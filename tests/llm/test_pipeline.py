@@ -23,3 +23,12 @@ def test_odd_and_empty_tables(spark, odd_dir, odd_documents, no_documents):
             assert out.columns == docs.columns or stage is corpus_pipeline.STAGES[-1][1]
             out.collect()
     assert jobs.read_table(spark, odd_dir, "documents").count() > 0
+
+
+def test_leaks_are_dropped_row_by_row(spark, sf_small):
+    """Made-up rows without a doc_id, or sharing one, go only if their own text leaks."""
+    leak = jobs.read_table(spark, sf_small, "benchmark").where("length(text) > 100").first().text
+    rows = [(i, text) for i in (None, 1) for text in (leak, "nothing of any item", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf_small).collect()
+    assert len(left) == 4 and {tuple(r) for r in left} == {r for r in rows if r[1] != leak}
