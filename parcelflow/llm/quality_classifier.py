@@ -71,7 +71,7 @@ def _pieces(texts: list[str], rng: np.random.Generator) -> list[bytes]:
     return [p for p in out if p]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | float = 1.0) -> tuple[float, float]:
     """Slope and offset by Newton steps; a small ridge keeps separable samples finite."""
     if len(x) == 0 or not np.any(x):
         return 1.0, 0.0
@@ -80,16 +80,20 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     w = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        gradient = a.T @ (y - p) - 1e-2 * w
-        hessian = (a * (p * (1 - p))[:, None]).T @ a + 1e-2 * np.eye(2)
+        gradient = a.T @ (weight * (y - p)) - 1e-2 * w
+        hessian = (a * (weight * p * (1 - p))[:, None]).T @ a + 1e-2 * np.eye(2)
         w = w + np.linalg.solve(hessian, gradient)
     return float(w[0] / scale), float(w[1])
 
 
-def _sample(documents: DataFrame, labels: DataFrame, key: str, per_class: int, seed: int) -> dict[int, list[str]]:
-    """One window of text from at most ``per_class`` documents of each label."""
+def _sample(
+    documents: DataFrame, labels: DataFrame, key: str, per_class: int, seed: int
+) -> tuple[dict[int, list[str]], dict[int, float]]:
+    """One window of text from at most ``per_class`` documents of each label, and how many labels each stands for."""
     order = F.xxhash64(F.col(key), F.lit(seed))
-    usable = labels.where(F.col(key).isNotNull()).select(key, F.col("quality").cast("int").alias("quality"))
+    usable = labels.select(key, F.col("quality").cast("int").alias("quality"))
+    usable = usable.where(F.col(key).isNotNull() & F.col("quality").isin(0, 1))
+    counts = dict(usable.distinct().groupBy("quality").count().collect())
     picked = [usable.where(F.col("quality") == q).distinct().orderBy(order, key).limit(per_class) for q in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # 2 * per_class keys at most
     size = 4 * BLOCK_BYTES
@@ -97,7 +101,8 @@ def _sample(documents: DataFrame, labels: DataFrame, key: str, per_class: int, s
     windows = documents.where(F.length("text") > 0).select(key, F.substr("text", at, F.lit(size)).alias("_window"))
     rows = windows.join(chosen, key).groupBy(key, "quality").agg(F.min("_window").alias("_window")).collect()
     rows.sort(key=lambda r: (str(r[key]), r["_window"]))
-    return {q: [r["_window"] for r in rows if r["quality"] == q] for q in (0, 1)}
+    windows_of = {q: [r["_window"] for r in rows if r["quality"] == q] for q in (0, 1)}
+    return windows_of, {q: max(1.0, counts.get(q, 0) / per_class) for q in (0, 1)}
 
 
 def train(
@@ -112,12 +117,13 @@ def train(
 
     The documents are those whose keys have the smallest hashes, so the sample is the same
     however the tables are stored. One window of each text reaches the driver. Half of the
-    sample makes the dictionaries, half the curve. Rows without key, label or text are not
-    used. With too little text of a class, raw samples stand in for its trained dictionary.
+    sample makes the dictionaries, half the curve. The curve weights each class by its number of
+    labels, so a score means the same whether or not the sample is smaller than the table. Rows
+    without key, label or text are not used. With too little text of a class, raw samples stand in for its trained dictionary.
     """
     import zstandard
 
-    sample = _sample(documents, labels, key, per_class, seed)
+    sample, stands_for = _sample(documents, labels, key, per_class, seed)
     rng = np.random.default_rng(seed)
     dictionaries = []
     for q in (1, 0):
@@ -130,7 +136,8 @@ def train(
     compressors = CompressionClassifier(*dictionaries, slope=1.0, offset=0.0).compressors()
     x = np.array([size_difference(t, compressors) for t, _ in held])
     y = np.array([q for _, q in held], dtype=float)
-    return CompressionClassifier(*dictionaries, *_logistic(x, y))
+    weight = np.array([stands_for[q] for _, q in held], dtype=float)
+    return CompressionClassifier(*dictionaries, *_logistic(x, y, weight / weight.mean() if held else weight))
 
 
 def score_quality(
