@@ -6,6 +6,8 @@ Jobs that publish write to a fresh warehouse below the session's work root
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from parcelflow.plans import dataset_load as dl
 from parcelflow.plans import extract_load as xl
 from parcelflow.plans import metadata_load as ml
 from parcelflow.plans.store import ServedStore, jvm_escape
-from parcelflow.session import fresh_path
+from parcelflow.session import fresh_path, materialize
 from parcelflow.sources.extracts import bind_by_name, read_pipe_csv, write_blank_files, write_pipe_csv
 from parcelflow.sources.tables import Tables
 
@@ -89,45 +91,47 @@ def empty_extract_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def old_entity_reload_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay four second-extract cases for every valid source with two or more retired ids.
+    """Served retired ids after each of four reloads of every valid source with two or more of them.
 
-    Each case starts from the full load of all valid sources and applies one extract per
-    source through the same decision rule and set-based replace the loader uses.
+    Each case first loads the full extract files, then the files of the case. Entity files are
+    blank although the snapshot has entities, so the loader leaves served entities as they are.
     """
     t = Tables(spark, folder)
-    valid = valid_datasets(t.spec_dataset).distinct()
-    served = export_old_entity_rows(t.snapshot_old_entity).join(valid, "dataset", "left_semi")
-    counts = served.groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    cases = F.array(
-        *[
-            F.struct(F.lit(name).alias("case_name"), F.lit(header).alias("has_header"),
-                     F.lit(rows).alias("extract_rows"), snap.alias("snapshot_rows"))
-            for name, header, rows, snap in [
-                ("one_row", True, 1, F.lit(0)),
-                ("header_only", True, 0, F.lit(0)),
-                ("blank_empty_snapshot", False, 0, F.lit(0)),
-                ("blank_with_rows", False, 0, F.col("n")),
-            ]
-        ]
-    )
-    decisions = counts.select("dataset", "n", F.explode(cases).alias("c")).select(
-        "dataset",
-        "c.case_name",
-        mt.extract_outcome(F.col("c.has_header"), F.col("c.extract_rows"), F.col("c.snapshot_rows")).alias("outcome"),
-    )
-    tagged = served.join(counts.select("dataset"), "dataset", "left_semi").select(
-        "*", F.explode(F.array(*[F.lit(c) for c in RELOAD_CASES])).alias("case_name")
-    )
-    greatest = served.groupBy("dataset").agg(
-        F.max_by(F.struct(*served.columns), F.col("old_entity").cast("decimal(38,0)")).alias("r")
+    valid = valid_datasets(t.spec_dataset).distinct().withColumnRenamed("dataset", "source")
+    every = mt.scope_to_source(export_old_entity_rows(t.snapshot_old_entity, with_source=True)).join(valid, "source", "left_semi")
+    counts = every.groupBy("source").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    held = {r.source: r.n for r in counts.collect()}
+    names = spark.createDataFrame([(s,) for s in held], "source string")
+    full = every.join(names, "source", "left_semi").select(*every.columns)
+    greatest = full.groupBy("source").agg(
+        F.max_by(F.struct(*full.columns), F.col("old_entity").cast("decimal(38,0)")).alias("r")
     ).select("r.*")
-    incoming = greatest.withColumn("case_name", F.lit("one_row"))
-    after = mt.apply_extracts(tagged, incoming, decisions, keys=("dataset", "case_name"))
-    left = after.groupBy("dataset", "case_name").agg(F.count(F.lit(1)).alias("rows_left"))
-    return decisions.join(left, ["dataset", "case_name"], "left").select(
-        F.col("dataset").alias("source"), "case_name",
-        F.coalesce(F.col("rows_left"), F.lit(0)).cast("bigint").alias("rows_left"),
-    )
+    header = "|".join(c for c in full.columns if c != "source")
+
+    root = fresh_path(spark, "reload-extracts")
+    write_pipe_csv(full.hint("rebalance", "source"), f"{root}/full/old_entity", partition_by=["source"])
+    write_pipe_csv(greatest, f"{root}/one_row/old_entity", partition_by=["source"])
+    names.withColumn("value", F.lit(header)).write.partitionBy("source").text(f"{root}/header_only/old_entity")
+    folders = [f"source={jvm_escape(spark, s)}" for s in held]
+    for case in ("full", *RELOAD_CASES):
+        write_blank_files(spark, [f"{root}/{case}/entity/{f}" for f in folders])
+        if case.startswith("blank"):
+            write_blank_files(spark, [f"{root}/{case}/old_entity/{f}" for f in folders])
+
+    store = ServedStore(spark)
+    results = []
+    for case in RELOAD_CASES:
+        for files in ("full", case):
+            rows = [(s, "old_entity", 0 if files == "blank_empty_snapshot" else n, True) for s, n in held.items()]
+            rows += [(s, "entity", 1, True) for s in held]
+            manifest = spark.createDataFrame(rows, "source string, table_name string, source_rows bigint, valid boolean")
+            xl.load_source_extracts(store, f"{root}/{files}", manifest, t.spec_dataset)
+        left = store.read("old_entity").groupBy(F.col("dataset").alias("source")).agg(F.count(F.lit(1)).alias("rows_left"))
+        after = names.join(left, "source", "left").select(
+            "source", F.lit(case).alias("case_name"), F.coalesce("rows_left", F.lit(0)).cast("bigint").alias("rows_left")
+        )
+        results.append(materialize(after, f"reload-{case.replace('_', '-')}"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def conform_old_entity(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,9 +65,11 @@ def test_extract_outcome_table(spark):
     assert got == ["replace", "clear", "clear", "keep"]
 
 
-def test_old_entity_reload_sequence(spark, sf_small):
+def test_old_entity_reload_sequence(spark, sf_small, monkeypatch):
+    loaded, load = [], load_jobs.xl.load_source_extracts
+    monkeypatch.setattr(load_jobs.xl, "load_source_extracts", lambda *a: loaded.append(a[1].split("/")[-1]) or load(*a))
     rows = load_jobs.old_entity_reload_sequence(spark, sf_small).collect()
-    assert rows
+    assert rows and loaded[1::2] == list(load_jobs.RELOAD_CASES)
     full = {r.source: r for r in load_jobs.snapshot_manifest(spark, sf_small).collect() if r.table_name == "old_entity"}
     for r in rows:
         expect = {"one_row": 1, "header_only": 0, "blank_empty_snapshot": 0,
