@@ -21,6 +21,8 @@ from parcelflow.llm import (
     token_counts,
     token_files,
     url_filter,
+    warc,
+    whitening,
 )
 from parcelflow.session import fresh_path, materialize
 
@@ -124,3 +126,18 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and list the records that the archives hold."""
+    path = fresh_path(spark, "page-archives")
+    warc.write_archives(read_table(spark, folder, "pages").withColumnRenamed("page_id", "id"), path)
+    return warc.read_records(spark, path).select(
+        F.col("id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its eight leading components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=8)
