@@ -20,6 +20,8 @@ _WORD_START = re.compile(r" (?=\S)")
 # A space that begins no word; texts without one can be split at every space.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _MARK = " \x01"
+# Letters and digits followed by nothing but other ASCII characters: tokenizers part a word there.
+_ENDING = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~][!-@\[-`{-~]*)\Z")
 # Texts are encoded in groups of about this size; a longer text is a group of its own.
 _GROUP_CHARACTERS = 500_000
 
@@ -46,10 +48,11 @@ def splits_at_spaces(spec: dict) -> bool:
 class WordMemoEncoder:
     """Ids of whole texts as packed little-endian unsigned integers.
 
-    ``max_words`` bounds the memo; when it is full it is emptied and fills again.
+    ``max_words`` bounds the memo. When half of that is reached the words become the older half,
+    from which words that are met again return, and the half that was older is dropped.
     """
 
-    def __init__(self, definition: bytes, dtype: str = "<u4", max_words: int = 600_000):
+    def __init__(self, definition: bytes, dtype: str = "<u4", max_words: int = 900_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
@@ -68,7 +71,9 @@ class WordMemoEncoder:
         # Tokenizers that drop spaces give this control character, set between words, one id of its own.
         mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.mark = mark[0] if self.by_word and self.after_space is None and len(mark) == 1 else None
-        self.memo: dict[str, bytes] = {}
+        self.memo: dict[str, bytes] = {}  # of words that follow a space
+        self.older: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}  # of what follows the letters of such words
 
     def _pack(self, ids: list[int]) -> bytes:
         return array(self.code, ids).tobytes() if sys.byteorder == "little" else np.array(ids, self.dtype).tobytes()
@@ -111,21 +116,49 @@ class WordMemoEncoder:
                 group, size = [], 0
         yield from self._encode_group(group)
 
+    def _learn(self, words: set[str]) -> None:
+        """Add words to the memo. Words that differ only in their ending share the ids before it."""
+        again = words & self.older.keys()
+        self.memo.update((word, self.older[word]) for word in again)
+        words = words - again
+        cut = {word: match.groups() for word in words if (match := _ENDING.match(word))}
+        endings = list({ending for _, ending in cut.values()}.difference(self.endings))
+        found = self.tokenizer.encode_batch_fast(endings, add_special_tokens=False)
+        self.endings.update((ending, self._pack(encoding.ids)) for ending, encoding in zip(endings, found))
+        plain = {cut[word][0] if word in cut else word for word in words}.difference(self.memo)
+        if plain:
+            self.memo.update(zip(plain, self._encode_words(plain)))
+        self.memo.update((word, self.memo[start] + self.endings[ending]) for word, (start, ending) in cut.items())
+
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        memo = self.memo  # of words that follow a space
+        if len(self.memo) + len(self.endings) > self.max_words // 2:
+            self.memo, self.older = {}, self.memo
+            self.endings.clear()
         split = [self._split(text) for text in texts]
-        later = [words[1:] for words in split if words]
-        missing = set().union(*later).difference(memo)
-        if missing:
-            if len(memo) + len(missing) > self.max_words:
-                memo.clear()
-                missing = set().union(*later)
-            memo.update(zip(missing, self._encode_words(missing)))
-        # What is left to the tokenizer itself: texts that cannot be split, and first words.
-        heads = (text if words is None else words[0] for text, words in zip(texts, split))
-        for head, words in zip(heads, split):
+        found = [list(map(self.memo.get, words)) if words else [] for words in split]
+        unknown = [(ids, words, at) for ids, words in zip(found, split) if words for at in _places(ids, None)]
+        if unknown:
+            self._learn({words[at] for _, words, at in unknown})
+            for ids, words, at in unknown:
+                ids[at] = self.memo[words[at]]
+        for text, words, ids in zip(texts, split, found):
+            # What is left to the tokenizer itself: texts that cannot be split, and first words.
+            head = text if words is None else words[0]
             first = self._pack(self.tokenizer.encode(head, add_special_tokens=False).ids) if head else b""
-            yield first + b"".join(map(memo.__getitem__, words[1:])) if words else first
+            if ids:
+                ids[0] = first
+            yield b"".join(ids) if ids else first
+
+
+def _places(values: list, wanted: object) -> Iterator[int]:
+    """Positions of ``wanted``, after the first value."""
+    at = 0
+    try:
+        while True:
+            at = values.index(wanted, at + 1)
+            yield at
+    except ValueError:
+        return
 
 
 _ENCODERS: dict[tuple[int, str], WordMemoEncoder] = {}
