@@ -25,7 +25,8 @@ COMPLEX_DATASETS = ("flood-risk-zone",)
 ENTITY_DDL = (
     "entity BIGINT, name STRING, entry_date STRING, start_date STRING, end_date STRING, json STRING, "
     "organisation_entity STRING, prefix STRING, reference STRING, typology STRING, geojson STRING, "
-    "geometry BINARY, point STRING, quality STRING, geometry_type STRING, geometry_area DOUBLE, dataset STRING"
+    "geometry BINARY, point STRING, quality STRING, geometry_type STRING, geometry_area DOUBLE, "
+    "repaired BOOLEAN, dataset STRING"
 )
 OLD_ENTITY_SCHEMA = [
     ("old_entity", "bigint"), ("entry_date", "string"), ("start_date", "string"), ("end_date", "string"),
@@ -161,37 +162,34 @@ def served_old_entities(store: ServedStore) -> DataFrame:
 def load_audit(snapshot_entity: DataFrame, snapshot_old_entity: DataFrame, spec_dataset: DataFrame) -> DataFrame:
     """Per valid source: rows offered, kept, published, repaired, retired ids, and status.
 
-    Built from the same operators the load uses, as aggregations keyed by source that are
-    joined only after each is one row per source.
+    One pass over the snapshot parses and repairs each geometry once; the counts of sources that
+    turn out to fail are dropped after the aggregation by source.
     """
     sources = snapshot_sources(snapshot_entity, snapshot_old_entity, spec_dataset)
-    loadable = geo.loadable_rows(snapshot_entity, spec_dataset)
-    failed_names = geo.collect_failed(loadable)
-    failed = loadable.sparkSession.createDataFrame([(s,) for s in failed_names], "source string")
-    offered = loadable.groupBy("source").agg(
-        F.count(F.lit(1)).alias("incoming"), F.count_if(F.col("dataset") == F.col("source")).alias("kept")
+    parsed = geo.with_parse(geo.loadable_rows(snapshot_entity, spec_dataset))
+    own = F.col("dataset") == F.col("source")
+    repaired = geo.with_repair(
+        parsed.select("source", own.alias("own"), "_p.status", F.when(own, F.col("_p.wkb")).alias("geometry"))
     )
-    repaired = geo.repaired_entities(geo.published_before_repair(loadable, failed_names)).groupBy("source").agg(
-        F.count(F.lit(1)).alias("published"),
-        F.count_if(F.col("repaired") & (F.col("repair_outcome") == "multi")).alias("repaired_multi"),
-        F.count_if(F.col("repaired") & (F.col("repair_outcome") == "collection")).alias("repaired_collection"),
+    changed = F.when(F.col("own") & F.col("_r.changed"), F.col("_r.outcome"))
+    loads = repaired.groupBy("source").agg(
+        (F.count_if(F.col("status") == "unparseable") > 0).alias("failed"),
+        F.count(F.lit(1)).alias("incoming"),
+        F.count_if("own").alias("kept"),
+        F.count_if(changed == "multi").alias("repaired_multi"),
+        F.count_if(changed == "collection").alias("repaired_collection"),
     )
-    old = (
-        snapshot_old_entity.join(sources, "source", "left_semi")
-        .join(failed, "source", "left_anti")
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("old_entities"))
-    )
-    flagged = failed.select("source", F.lit(True).alias("_failed"))
-    out = sources.join(flagged, "source", "left").join(offered, "source", "left")
-    out = out.join(repaired, "source", "left").join(old, "source", "left")
-    zero = F.lit(0).cast("bigint")
+    old = snapshot_old_entity.groupBy("source").agg(F.count(F.lit(1)).alias("old_entities"))
+    out = sources.join(loads, "source", "left").join(old, "source", "left")
+    failed = F.coalesce("failed", F.lit(False))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    published = {"published": "kept", **{c: c for c in ("repaired_multi", "repaired_collection", "old_entities")}}
     return out.select(
         "source",
-        F.when(F.col("_failed"), "failed").otherwise("loaded").alias("status"),
-        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ["incoming", "kept", "published",
-                                                                         "repaired_multi", "repaired_collection",
-                                                                         "old_entities"]],
+        F.when(failed, "failed").otherwise("loaded").alias("status"),
+        count("incoming").alias("incoming"),
+        count("kept").alias("kept"),
+        *[F.when(failed, 0).otherwise(count(counted)).cast("bigint").alias(name) for name, counted in published.items()],
     )
 
 

@@ -6,6 +6,7 @@ Jobs that publish write to a fresh warehouse below the session's work root
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from parcelflow.functions.sequence import sequence_number
 from parcelflow.operators import catalogue
 from parcelflow.operators import geometry as geo
 from parcelflow.operators import maintenance as mt
+from parcelflow.operators import routing
 from parcelflow.operators.catalogue import valid_datasets
 from parcelflow.operators.exports import export_entity as export_entity_rows
 from parcelflow.operators.exports import export_old_entity as export_old_entity_rows
 from parcelflow.operators.exports import export_organisation as export_organisation_rows
 from parcelflow.plans import dataset_load as dl
 from parcelflow.plans import extract_load as xl
+from parcelflow.plans import load_report
 from parcelflow.plans import metadata_load as ml
 from parcelflow.plans.store import ServedStore, jvm_escape
 from parcelflow.session import fresh_path, materialize
@@ -212,6 +215,7 @@ def _load_all(spark: SparkSession, folder: str, store: ServedStore | None = None
     t = Tables(spark, folder)
     store = store or ServedStore(spark)
     result = dl.load_dataset_snapshots(store, t.snapshot_entity, t.snapshot_old_entity, t.spec_dataset)
+    load_report.report_failures(store, f"load-{uuid.uuid4().hex}", result.failed)
     return store, result
 
 
@@ -241,6 +245,16 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return dl.load_audit(t.snapshot_entity, t.snapshot_old_entity, t.spec_dataset)
 
 
+def report_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load of every arrival, in the order in which they were first received, and return the report."""
+    t = Tables(spark, folder)
+    routed = routing.first_delivery(routing.route_arrivals(t.snapshot_arrival, t.spec_dataset))
+    events = materialize(routed.select("event_id", "received_at", "source", "action"), "arrivals")
+    store = ServedStore(spark)
+    load_report.run_loads(store, t, events, "all-arrivals")
+    return load_report.report(store)
+
+
 def load_metadata_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     store = ServedStore(spark)
     return ml.load_metadata_snapshot(store, Tables(spark, folder))
@@ -315,13 +329,22 @@ def write_entity_extracts(spark: SparkSession, folder: str, root: str | None = N
     return results[0].unionByName(results[1])
 
 
+def write_catalogue_extracts(tables: Tables, root: str) -> None:
+    """Write the eight catalogue extracts below ``root``; one without rows becomes a blank file, without a header."""
+    for name, rows in ml.metadata_extracts(tables).items():
+        extract = materialize(rows, "catalogue-extract")
+        if extract.isEmpty():
+            write_blank_files(tables.spark, [f"{root}/{name}"])
+        else:
+            write_pipe_csv(extract, f"{root}/{name}")
+
+
 def load_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the extract files of every snapshot and of the catalogue, then load the served tables from them."""
     t = Tables(spark, folder)
     root = fresh_path(spark, "extracts")
     write_entity_extracts(spark, folder, root)
-    for name, rows in ml.metadata_extracts(t).items():
-        write_pipe_csv(rows, f"{root}/catalogue/{name}")
+    write_catalogue_extracts(t, f"{root}/catalogue")
     store = ServedStore(spark)
     xl.load_metadata_extracts(store, f"{root}/catalogue")
     xl.load_source_extracts(store, root, snapshot_manifest(spark, folder), t.spec_dataset)

@@ -130,8 +130,8 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def load_metadata_snapshot(store: ServedStore, tables: Tables) -> DataFrame:
-    """Publish the seven catalogue tables and prune entities; returns served row counts.
+def publish_metadata(store: ServedStore, tables: Tables) -> list[str]:
+    """Publish the seven catalogue tables and prune entities; returns the tables replaced.
 
     All eight extracts are produced before the first table is replaced, so one that fails
     leaves every served table as it was. The lookup extract is produced but not served.
@@ -145,11 +145,17 @@ def load_metadata_snapshot(store: ServedStore, tables: Tables) -> DataFrame:
             staged[served[name]] = store.stage_table(served[name], extracts[name])
         else:
             materialize(extracts[name], "metadata-extract")
-    for table, folder in staged.items():
-        # A blank extract keeps the old rows.
-        if not store.spark.read.parquet(folder).isEmpty():
-            store.swap_in(table, folder)
+    # A blank extract keeps the old rows.
+    filled = [table for table, folder in staged.items() if not store.spark.read.parquet(folder).isEmpty()]
+    for table in filled:
+        store.swap_in(table, staged[table])
     prune_served_entities(store, valid_datasets(tables.spec_dataset))
+    return filled
+
+
+def load_metadata_snapshot(store: ServedStore, tables: Tables) -> DataFrame:
+    """Publish the catalogue tables; returns the row count of each served one."""
+    publish_metadata(store, tables)
     return served_table_counts(store)
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import catalogue, routing
-from parcelflow.plans import dataset_load as dl
-from parcelflow.plans import metadata_load as ml
+from parcelflow.plans import load_report
 from parcelflow.plans.store import ServedStore
 from parcelflow.session import materialize
 from parcelflow.sources.tables import Tables
@@ -69,10 +68,14 @@ def route_arrivals_stream(
 class ArrivalIngest:
     """Run the right load once per arrival event as arrivals stream in.
 
-    Per micro-batch: route the new rows, keep each event's first delivery, drop events
-    already reported, load all routed dataset sources of the batch together (and the
-    metadata snapshot if named), then write one status row per event into the batch's
-    own folder. A replayed batch re-runs idempotent loads and overwrites its statuses.
+    Per micro-batch: route the new rows, keep each event's first delivery, load all routed
+    dataset sources of the batch together (and the metadata snapshot if named), extend the load
+    report, then write one status row per event into the batch's own folder. A replayed batch
+    re-runs idempotent loads and overwrites its statuses.
+
+    The statuses are the stream's state per event. A later delivery of a reported event is
+    dropped, unless it was received before the reported one: then it replaces that status, and
+    its source is loaded. What the replaced delivery loaded stays served.
     """
 
     def __init__(self, spark: SparkSession, tables: Tables, store: ServedStore, status_path: str):
@@ -81,48 +84,36 @@ class ArrivalIngest:
         self.store = store
         self.status_path = status_path.rstrip("/")
 
-    def reported(self, epoch_id: int) -> DataFrame:
+    def _first_statuses(self, except_epoch: int | None = None) -> DataFrame:
+        """The status of each event's first delivery so far."""
         if not _exists(self.spark, self.status_path):
-            return self.spark.createDataFrame([], "event_id string")
+            return self.spark.createDataFrame([], f"{STATUS_SCHEMA}, received_at timestamp_ntz, arn string")
         done = self.spark.read.parquet(self.status_path)
-        return done.where(F.col("epoch") != F.lit(epoch_id)).select("event_id")
+        if except_epoch is not None:
+            done = done.where(F.col("epoch") != F.lit(except_epoch))
+        return routing.first_delivery(done.drop("epoch"))
 
     def statuses(self) -> DataFrame:
-        if not _exists(self.spark, self.status_path):
-            return self.spark.createDataFrame([], STATUS_SCHEMA)
-        return self.spark.read.parquet(self.status_path).select("event_id", "source", "action", "outcome")
-
-    def load(self, new_events: DataFrame) -> list[str]:
-        """Run the loads named by a batch's new events; returns dataset sources that failed."""
-        wanted = new_events.where(F.col("action").isin("dataset", "metadata")).select("source", "action").distinct()
-        named = {(r.source, r.action) for r in wanted.collect()}
-        sources = sorted(s for s, a in named if a == "dataset")
-        failed: list[str] = []
-        if sources:
-            t = self.tables
-            result = dl.load_dataset_snapshots(
-                self.store, t.snapshot_entity, t.snapshot_old_entity, t.spec_dataset, sources=sources
-            )
-            failed = result.failed
-        if any(a == "metadata" for _, a in named):
-            ml.load_metadata_snapshot(self.store, self.tables)
-        return failed
+        return self._first_statuses().select("event_id", "source", "action", "outcome")
 
     def publish_statuses(self, statuses: DataFrame, epoch_id: int) -> None:
         statuses.write.mode("overwrite").parquet(f"{self.status_path}/epoch={epoch_id}")
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         routed = routing.route_arrivals(batch, self.tables.spec_dataset)
-        new_events = routing.first_delivery(routed).join(self.reported(epoch_id), "event_id", "left_anti")
-        new_events = materialize(new_events.select("event_id", "source", "action"), "arrival-batch")
-        failed = self.load(new_events)
+        delivery = F.struct("received_at", "arn")
+        reported = self._first_statuses(except_epoch=epoch_id).select("event_id", delivery.alias("_reported"))
+        first = routing.first_delivery(routed).join(reported, "event_id", "left")
+        new = first.where(F.col("_reported").isNull() | (delivery < F.col("_reported")))
+        new_events = materialize(new.select("event_id", "source", "action", "received_at", "arn"), "arrival-batch")
+        failed = load_report.run_loads(self.store, self.tables, new_events, f"{self.status_path}#{epoch_id}")
         outcome = (
             F.when(F.col("action") == "dataset",
                    F.when(F.col("source").isin(failed), "failed").otherwise("loaded"))
             .when(F.col("action") == "metadata", "loaded")
             .otherwise("none")
         )
-        self.publish_statuses(new_events.select("event_id", "source", "action", outcome.alias("outcome")), epoch_id)
+        self.publish_statuses(new_events.withColumn("outcome", outcome), epoch_id)
 
     def run(self, arrivals_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
         run_to_end(read_stream(self.spark, arrivals_path, max_files_per_trigger), checkpoint, self.process_batch)
