@@ -93,18 +93,19 @@ def page_chains(pages: DataFrame) -> DataFrame:
 
 
 def chain_pages(pages: DataFrame) -> DataFrame:
-    """Chain rows with each page's details and its chain head's fetch time."""
-    chains = page_chains(pages)
-    heads = pages.select(F.col("url").alias("head_url"), F.col("fetched_at").alias("head_fetched_at"))
-    return chains.join(pages, "url").join(heads, "head_url")
+    """Chain rows with each page's details and its chain head's fetch time.
+
+    The short chain rows get their head's time first, so page bodies are joined once, by url.
+    """
+    return chain_assignments(pages).join(pages, "url")
 
 
 def fact_page_chains(pages: DataFrame) -> DataFrame:
     return chain_pages(pages).select("head_url", "position", "url", "dataset", "rows", "next_url")
 
 
-def fact_objects(chained: DataFrame) -> DataFrame:
-    """One row per fact object in chain order, with normalised values and apply keys.
+def fact_objects(chained: DataFrame, *kept: str) -> DataFrame:
+    """One row per fact object in chain order, with normalised values, apply keys and the ``kept`` page columns.
 
     ``page_keys`` are the keys the page's first object carries: the columns every object
     of that page sets. ``_order`` sorts applications (chain, page, position in page).
@@ -116,6 +117,7 @@ def fact_objects(chained: DataFrame) -> DataFrame:
         F.col("position").alias("page_position"),
         F.posexplode("_rows").alias("row_position", "_obj"),
         J.object_keys(F.col("_rows")[0]).alias("page_keys"),
+        *kept,
     )
     return objs.select(
         "dataset",
@@ -127,6 +129,7 @@ def fact_objects(chained: DataFrame) -> DataFrame:
         J.object_keys("_obj").alias("supplied"),
         "page_keys",
         F.struct("head_fetched_at", "head_url", "page_position", "row_position").alias("_order"),
+        *kept,
     )
 
 
@@ -161,30 +164,47 @@ def ordered_objects(objects: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def chain_assignments(meta: DataFrame, complete_only: bool = False) -> DataFrame:
-    """(head_url, position, url, head_fetched_at) from page metadata (url, next_url, fetched_at).
+def chain_assignments(meta: DataFrame) -> DataFrame:
+    """(head_url, position, url, head_fetched_at) from page metadata (url, next_url, fetched_at)."""
+    heads = meta.select(F.col("url").alias("head_url"), F.col("fetched_at").alias("head_fetched_at"))
+    return page_chains(meta).join(heads, "head_url").select("head_url", "position", "url", "head_fetched_at")
+
 
-    With ``complete_only`` only chains whose last page names no successor are kept.
+def extend_chains(waiting: DataFrame, assigned: DataFrame, continued: str) -> DataFrame:
+    """Positions of the ``waiting`` pages that all earlier pages of their chain have preceded.
+
+    ``assigned`` has the columns of ``chain_assignments`` and ``next_url`` for the pages placed so
+    far. Only waiting pages are linked with each other; each linked piece then takes its place
+    from the chain end that names its first page, or begins a chain if its url does not match
+    ``continued``, the pattern of urls that continue a chain. Other pages go on waiting.
     """
-    chains = page_chains(meta)
-    heads = meta.select(F.col("url").alias("head_url"), F.col("fetched_at").alias("head_fetched_at"))
-    out = chains.join(heads, "head_url")
-    if complete_only:
-        last = out.join(meta.select("url", "next_url"), "url").groupBy("head_url").agg(
-            F.max_by("next_url", "position").alias("_last_next")
-        )
-        out = out.join(last.where(F.col("_last_next").isNull()).select("head_url"), "head_url", "left_semi")
-    return out.select("head_url", "position", "url", "head_fetched_at")
+    pieces = page_chains(waiting).withColumnRenamed("head_url", "piece")
+    ends = assigned.groupBy("head_url", "head_fetched_at").agg(F.max_by(F.struct("next_url", "position"), "position").alias("_end"))
+    known = ends.select(
+        F.col("_end.next_url").alias("piece"), "head_url", "head_fetched_at", (F.col("_end.position") + 1).alias("_offset")
+    )
+    first = waiting.where(~F.col("url").rlike(continued)).select(
+        F.col("url").alias("piece"), F.col("url").alias("head_url"), F.col("fetched_at").alias("head_fetched_at"),
+        F.lit(0).cast("bigint").alias("_offset"),
+    )
+    placed = pieces.join(known.where(F.col("piece").isNotNull()).unionByName(first), "piece")
+    return placed.join(waiting.select("url", "next_url"), "url").select(
+        "head_url", (F.col("position") + F.col("_offset")).alias("position"), "url", "head_fetched_at", "next_url"
+    )
 
 
 def fact_page_rows(pages: DataFrame) -> DataFrame:
-    """Flattened fact objects with a dense ``apply_order`` over all chains."""
-    # Written once: range partitioning samples its input, which would otherwise re-run the
-    # chain joins and JSON extraction.
-    objs = materialize(fact_objects(chain_pages(pages)), "fact-objects")
-    numbered = sequence_number(objs, ["head_fetched_at", "head_url", "page_position", "row_position"], "apply_order")
-    return numbered.select(
-        "dataset", "head_url", "page_position", "row_position", "apply_order", *FACT_NAMES, "supplied"
+    """Flattened fact objects with a dense ``apply_order`` over all chains.
+
+    Pages are numbered by their row counts before their bodies are joined, so objects are never sorted.
+    """
+    placed = chain_assignments(pages).join(pages.select("url", "rows"), "url")
+    numbered = sequence_number(placed, ["head_fetched_at", "head_url", "position"], "_last", weight="rows")
+    first = numbered.select("url", "head_url", "head_fetched_at", "position", (F.col("_last") - F.col("rows")).alias("_before"))
+    objects = fact_objects(first.join(pages, "url"), "_before")
+    return objects.select(
+        "dataset", "head_url", "page_position", "row_position",
+        (F.col("_before") + F.col("row_position") + 1).alias("apply_order"), *FACT_NAMES, "supplied",
     )
 
 
@@ -242,7 +262,11 @@ def latest_supplied(objects: DataFrame, keys: Sequence[str] = ("fact",)) -> Data
 
 def upsert_facts(target: DataFrame | None, objects: DataFrame) -> DataFrame:
     """Insert new facts and overwrite the supplied columns of known ones; delete nothing."""
-    latest = latest_supplied(objects)
+    return apply_latest(target, latest_supplied(objects))
+
+
+def apply_latest(target: DataFrame | None, latest: DataFrame) -> DataFrame:
+    """Upsert with one row per fact, as ``latest_supplied`` returns them."""
     if target is None:
         return latest.select("fact", *[F.col(f"{c}.v").cast(t).alias(c) for c, t in FACT_COLUMNS if c != "fact"])
     merged = target.alias("t").join(latest.alias("n"), "fact", "full")

@@ -14,7 +14,9 @@ from parcelflow.sources.tables import Tables
 
 UPSERT_CUTOFF = dt.datetime(2026, 4, 15)
 
-FACT_DDL = ", ".join(f"{c} {t.upper()}" for c, t in facts.FACT_COLUMNS)
+FACT_DDL = ", ".join(f"{c} {t.upper()}" for c, t in facts.FACT_COLUMNS) + ", bucket STRING"
+# Partitions of the served fact table. A table keeps the number that it was created with.
+FACT_BUCKETS = 16
 
 ROUTE_ARRIVALS_SQL = routing.ROUTE_ARRIVALS_SQL
 LATEST_ARRIVAL_PER_SOURCE_SQL = routing.LATEST_ARRIVAL_PER_SOURCE_SQL
@@ -50,27 +52,34 @@ def falsy_to_null_facts(spark: SparkSession, folder: str) -> DataFrame:
     return facts.falsy_to_null_facts(_pages(spark, folder))
 
 
-def sync_fact_objects(objects: DataFrame, store: ServedStore | None = None, target: DataFrame | None = None) -> DataFrame:
-    """Upsert fact objects and (with a store) publish the served fact table.
+def served_facts(store: ServedStore) -> DataFrame:
+    """The served fact table, created empty on first use."""
+    store.ensure_table("fact", FACT_DDL, "bucket")
+    return store.read("fact").select(*facts.FACT_NAMES)
 
-    With a store, applicability is observed on the same pass that stages the new table,
-    and the table is swapped in only if every object could be applied.
+
+def merge_facts(store: ServedStore, objects: DataFrame) -> DataFrame:
+    """Upsert fact objects into the served fact table and return it.
+
+    The table is partitioned by a hash of ``fact``. Only partitions that hold one of the objects'
+    facts are written anew, and only if every object could be applied, which is observed on the
+    pass that folds the objects into one row per fact.
     """
-    if store is None:
-        facts.check_applicable(objects)
-        return facts.upsert_facts(target, objects)
-    store.ensure_table("fact", FACT_DDL)
+    served_facts(store)
     watched, observed = facts.observe_applicability(objects)
-    folder = store.stage_table("fact", facts.upsert_facts(target, watched))
+    bucket = F.pmod(F.xxhash64("fact"), F.lit(FACT_BUCKETS)).cast("string")
+    latest = materialize(facts.latest_supplied(watched).withColumn("bucket", bucket), "latest-facts")
     facts.raise_if_inapplicable(observed)
-    store.swap_in("fact", folder)
-    return store.read("fact")
+    touched = [r.bucket for r in latest.select("bucket").distinct().collect()]
+    current = store.read("fact").where(F.col("bucket").isin(touched)).select(*facts.FACT_NAMES)
+    store.replace_partitions("fact", facts.apply_latest(current, latest).withColumn("bucket", bucket), column="bucket")
+    return served_facts(store)
 
 
 def sync_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the served fact table from every synced page, in fetch order."""
     objects = facts.fact_objects(synced_chains(Tables(spark, folder)))
-    return sync_fact_objects(objects, ServedStore(spark))
+    return merge_facts(ServedStore(spark), objects)
 
 
 def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
@@ -81,8 +90,8 @@ def upsert_facts(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_
     earlier = objects.where(F.col("head_fetched_at") < bound)
     later = objects.where(~(F.col("head_fetched_at") < bound))
     store = ServedStore(spark)
-    existing = sync_fact_objects(earlier, store)
-    return sync_fact_objects(later, store, existing)
+    merge_facts(store, earlier)
+    return merge_facts(store, later)
 
 
 def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +130,7 @@ def sync_facts_from_api(store: ServedStore, tables: Tables, url_template: str) -
     )
     datasets = sorted({d for r in served.select("datasets").collect() for d in r.datasets})
     if not datasets:
-        return store.read("fact") if store.exists("fact") else None
+        return served_facts(store)
     pages = materialize(facts.distinct_pages(read_fact_pages(store.spark, datasets, url_template)), "api-pages")
     objects = facts.fact_objects(materialize(facts.chain_pages(pages), "api-chains"))
-    target = store.read("fact") if store.exists("fact") else None
-    return sync_fact_objects(objects, store, target)
+    return merge_facts(store, objects)

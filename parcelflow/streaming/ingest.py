@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import catalogue, routing
-from parcelflow.plans import load_report
+from parcelflow.operators import catalogue, facts, routing
+from parcelflow.plans import fact_jobs, load_report
 from parcelflow.plans.store import ServedStore
 from parcelflow.session import materialize
 from parcelflow.sources.tables import Tables
@@ -161,27 +161,26 @@ class FactPageStream:
     """Apply fact pages to the served fact table as fetched pages stream in.
 
     Each arriving page is parsed once: its chain metadata (url, next_url, fetch time) and
-    its fact objects are stored in the batch's own folders (overwritten on replay). After a
-    batch, chains are rebuilt from the small metadata only, and only chains that are
-    complete (traced from a head to a last page naming no successor) are applied; pages of
-    other chains wait. Facts on pages whose chain position changed are re-aggregated from
-    all their applied objects and merged into the fact table; other facts are untouched.
-    When the stream is drained every held page is applied, which gives exactly the batch
-    sync's table.
+    its fact objects are stored in the batch's own folders (overwritten on replay). A page is
+    applied once all earlier pages of its chain have arrived: known chains hand their next
+    position on to the arriving pages, and other pages wait. Facts on newly placed pages are
+    folded anew from all their applied objects, since an older chain may arrive after a newer
+    one, and merged into the partitions of the fact table that hold them.
+
+    ``continued`` is the pattern of page urls that continue a chain. When the stream is drained,
+    pages that still wait for a page that never came are placed by their links alone, which gives
+    exactly the batch sync's table.
     """
 
-    ASSIGNMENT_DDL = "head_url STRING, position BIGINT, url STRING, head_fetched_at TIMESTAMP_NTZ"
-
-    def __init__(self, spark: SparkSession, tables: Tables, store: ServedStore, held_path: str):
-        from parcelflow.plans import fact_jobs
+    ASSIGNMENT_DDL = "head_url STRING, position BIGINT, url STRING, head_fetched_at TIMESTAMP_NTZ, next_url STRING"
 
+    def __init__(self, spark: SparkSession, tables: Tables, store: ServedStore, held_path: str, continued: str = "[?&]_next="):
         self.spark = spark
         self.tables = tables
         self.store = store
         self.meta_path = held_path.rstrip("/") + "/meta"
         self.objects_path = held_path.rstrip("/") + "/objects"
-        self.fact_jobs = fact_jobs
-        store.ensure_table("fact", fact_jobs.FACT_DDL)
+        self.continued = continued
         store.ensure_table("fact_chain_assignment", self.ASSIGNMENT_DDL)
 
     def _held(self, path: str, except_epoch: int | None = None) -> DataFrame | None:
@@ -193,8 +192,6 @@ class FactPageStream:
         return held.drop("epoch")
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        from parcelflow.operators import facts
-
         served = facts.synced_datasets(
             catalogue.dataset_catalogue(self.tables.spec_dataset, self.tables.dataset_theme)
         )
@@ -207,33 +204,34 @@ class FactPageStream:
             f"{self.meta_path}/epoch={epoch_id}"
         )
         facts.page_objects(pages).write.mode("overwrite").parquet(f"{self.objects_path}/epoch={epoch_id}")
-        self.apply(complete_only=True)
-
-    def apply(self, complete_only: bool) -> None:
-        from parcelflow.operators import facts
+        assigned = self.store.read("fact_chain_assignment")
+        waiting = materialize(self._held(self.meta_path).join(assigned.select("url"), "url", "left_anti"), "waiting-pages")
+        placed = materialize(facts.extend_chains(waiting, assigned, self.continued), "placed-pages")
+        if not placed.isEmpty():
+            self.apply(placed, assigned.unionByName(placed))
+
+    def apply(self, placed: DataFrame, assigned: DataFrame) -> None:
+        """Fold and merge the facts of newly placed pages, then keep all positions."""
+        objects = self._held(self.objects_path)
+        affected = objects.join(placed.select("url").distinct(), "url", "left_semi").select("fact").distinct()
+        fact_jobs.merge_facts(
+            self.store, facts.ordered_objects(objects.join(affected, "fact", "left_semi"), assigned.drop("next_url"))
+        )
+        self.store.replace_table("fact_chain_assignment", assigned)
 
+    def finish(self) -> None:
+        """Place all held pages by their links, and apply those whose position is new or another."""
         meta = self._held(self.meta_path)
         if meta is None:
             return
-        meta = meta.dropDuplicates(["url"])
-        assigned = materialize(facts.chain_assignments(meta, complete_only), "fact-assignments")
+        links = meta.select("url", "next_url")
+        assigned = materialize(facts.chain_assignments(meta).join(links, "url"), "fact-assignments")
         before = self.store.read("fact_chain_assignment")
-        keys = ["head_url", "position", "url", "head_fetched_at"]
-        changed = (
-            assigned.join(before, keys, "left_anti").select("url")
-            .unionByName(before.join(assigned, keys, "left_anti").select("url"))
-            .distinct()
-        )
-        objects = self._held(self.objects_path)
-        affected = objects.join(changed, "url", "left_semi").select("fact").distinct()
-        ordered = facts.ordered_objects(objects.join(affected, "fact", "left_semi"), assigned)
-        facts.check_applicable(ordered)
-        updated = facts.upsert_facts(None, ordered)
-        current = self.store.read("fact")
-        self.store.replace_table("fact", current.join(affected, "fact", "left_anti").unionByName(updated))
-        self.store.replace_table("fact_chain_assignment", assigned)
+        moved = assigned.join(before, ["head_url", "position", "url"], "left_anti")
+        if not moved.isEmpty():
+            self.apply(moved, assigned)
 
     def run(self, pages_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
         run_to_end(read_stream(self.spark, pages_path, max_files_per_trigger), checkpoint, self.process_batch)
-        self.apply(complete_only=False)
-        return self.store.read("fact")
+        self.finish()
+        return fact_jobs.served_facts(self.store)

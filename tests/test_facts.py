@@ -154,12 +154,12 @@ def test_inapplicable_object_fails_sync_and_keeps_table(spark, sf_small):
 
     objects = facts.fact_objects(fact_jobs.synced_chains(Tables(spark, sf_small)))
     store = ServedStore(spark)
-    before = Counter(map(tuple, fact_jobs.sync_fact_objects(objects, store).collect()))
+    before = Counter(map(tuple, fact_jobs.merge_facts(store, objects).collect()))
     # One object made up for the test: its page's first object carries a key it lacks.
     broken = objects.limit(1).withColumn("page_keys", F.array_union("page_keys", F.array(F.lit("extra_key"))))
     with pytest.raises(facts.FactSyncError):
-        fact_jobs.sync_fact_objects(objects.unionByName(broken), store, store.read("fact"))
-    assert Counter(map(tuple, store.read("fact").collect())) == before
+        fact_jobs.merge_facts(store, objects.unionByName(broken))
+    assert Counter(map(tuple, fact_jobs.served_facts(store).collect())) == before
 
 
 def test_chain_edge_cases_match_brute_force(spark):
@@ -190,3 +190,56 @@ def test_chain_edge_cases_match_brute_force(spark):
             cur = links[cur]
         want |= {(head, i, u) for i, u in enumerate(seen)}
     assert got == want
+
+
+def _page(url, next_url, facts, minute):
+    """A fact page made up for the test."""
+    import datetime as dt
+
+    rows = [{"fact": f, "entity": 1, "field": "name", "value": v} for f, v in facts]
+    return url, "", dt.datetime(2026, 1, 1, 0, minute), json.dumps({"rows": rows, "next_url": next_url})
+
+
+def test_a_tail_waits_for_its_head(spark, sf_tiny, tmp_path):
+    from parcelflow.operators import catalogue, facts
+    from parcelflow.plans.store import ServedStore
+    from parcelflow.sources.tables import Tables
+    from parcelflow.streaming.ingest import FactPageStream
+
+    t = Tables(spark, sf_tiny)
+    dataset = facts.synced_datasets(catalogue.dataset_catalogue(t.spec_dataset, t.dataset_theme)).first().dataset
+    first, second, third = "http://x/f?_start=1", "http://x/f?_next=2", "http://x/f?_next=3"
+    batches = [
+        [_page(third, None, [("a", "late"), ("c", "3")], 3)],
+        [_page(first, second, [("a", "early"), ("b", "1")], 1)],
+        [_page(second, third, [("b", "2")], 2)],
+    ]
+    job, served = FactPageStream(spark, t, ServedStore(spark), str(tmp_path / "held")), []
+    for epoch, rows in enumerate(batches):
+        pages = spark.createDataFrame(
+            [(u, dataset, at, body) for u, _, at, body in rows], "url string, dataset string, fetched_at timestamp_ntz, body string"
+        )
+        for _ in range(2 if epoch == 1 else 1):  # one batch is replayed
+            job.process_batch(pages, epoch)
+        served.append({r.fact: r.value for r in fact_jobs.served_facts(job.store).collect()})
+    assert served == [{}, {"a": "early", "b": "1"}, {"a": "late", "b": "2", "c": "3"}]
+
+
+def test_a_small_batch_leaves_other_partitions_alone(spark):
+    from pyspark.sql import functions as F
+
+    from parcelflow.plans.store import ServedStore
+
+    def objects(names, value):
+        rows = [(name, value, ["fact", "value"], i) for i, name in enumerate(names)]
+        made = spark.createDataFrame(rows, "fact string, value string, page_keys array<string>, _order int")
+        others = [F.lit(None).cast(t).alias(c) for c, t in fact_jobs.facts.FACT_COLUMNS if c not in ("fact", "value")]
+        return made.select("*", F.col("page_keys").alias("supplied"), *others)
+
+    store = ServedStore(spark)
+    fact_jobs.merge_facts(store, objects([f"f{i}" for i in range(500)], "old"))
+    before = set(store.read("fact").inputFiles())
+    merged = {r.fact: r.value for r in fact_jobs.merge_facts(store, objects(["f1", "new"], "new")).collect()}
+    after = set(store.read("fact").inputFiles())
+    assert len(before - after) <= 2 and len(before & after) >= fact_jobs.FACT_BUCKETS - 2
+    assert merged == {**{f"f{i}": "old" for i in range(500)}, "f1": "new", "new": "new"}
