@@ -165,23 +165,34 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) ->
     return pairs.join(first, "a").join(second, "b").where(linked).select("a", "b")
 
 
+def _follow(hooks: DataFrame) -> DataFrame:
+    """(a, up) with every link followed to its end; each round doubles how far a node sees."""
+    while True:
+        onward = hooks.select(F.col("a").alias("up"), F.col("up").alias("_next"))
+        hooks = materialize(hooks.join(onward, "up").select("a", F.col("_next").alias("up"), (F.col("up") != F.col("_next")).alias("_moved")), "hooks")
+        if hooks.where("_moved").isEmpty():
+            return hooks.drop("_moved")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for all nodes of undirected edges (a, b); a component is named by its smallest node.
 
-    Every round hooks each node to its smallest neighbour and contracts the edges; what is left
-    shrinks by a constant factor at least. Nothing but the number of edges reaches the driver.
+    Every round hooks each node to its smallest neighbour, follows these hooks to their ends and
+    contracts the edges to them. At least half of the nodes that still have edges go in each
+    round, and a chain of any length in about as many steps as its length has binary digits.
     """
     live = materialize(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
     labels = None
     while True:
         both = live.unionByName(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hooked = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "hooks")
+        hooked = _follow(materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "hooks"))
         if labels is None:
             labels = hooked.select(F.col("a").alias("node"), F.col("up").alias("component"))
         else:
             onward = hooked.withColumnRenamed("a", "component")
-            labels = labels.join(onward, "component", "left").select(
-                "node", F.coalesce("up", "component").alias("component")
+            labels = materialize(
+                labels.join(onward, "component", "left").select("node", F.coalesce("up", "component").alias("component")),
+                "labels",
             )
         a, b = hooked.withColumnRenamed("up", "_a"), hooked.select(F.col("a").alias("b"), F.col("up").alias("_b"))
         moved = live.join(a, "a").join(b, "b").where(F.col("_a") != F.col("_b"))

@@ -95,3 +95,12 @@ def test_components(spark):
                 names[a] = names[b] = min(names[a], names[b])
     got = nd.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert dict(map(tuple, got)) == names
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    steps, write = [], nd.materialize
+    monkeypatch.setattr(nd, "materialize", lambda df, name: steps.append(name) or write(df, name))
+    chains = [(i, i + 1) for i in range(1000)] + [(5000 - i, 4999 - i) for i in range(50)] + [(7000, 7000)]
+    found = nd.connected_components(spark.createDataFrame(chains, "a bigint, b bigint")).collect()
+    assert {r.node: r.component for r in found} == {**{i: 0 for i in range(1001)}, **{i: 4950 for i in range(4950, 5001)}}
+    assert steps.count("hooks") <= 12

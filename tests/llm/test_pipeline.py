@@ -32,3 +32,12 @@ def test_leaks_are_dropped_row_by_row(spark, sf_small):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf_small).collect()
     assert len(left) == 4 and {tuple(r) for r in left} == {r for r in rows if r[1] != leak}
+
+
+def test_copies_are_dropped_row_by_row(spark, sf_small):
+    """Made-up rows: a copy without a doc_id goes, and a text of its own stays whatever id it shares."""
+    copy, own = "one two three four five six seven", "a text that stands nowhere else in this table"
+    rows = [(1, copy), (2, copy), (2, own), (None, copy), (None, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), sf_small)
+    texts = [r.text for r in left.collect()]
+    assert sorted(texts, key=str) == sorted([copy, own, None], key=str)
