@@ -28,12 +28,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates.
+    """Keep one document of every group of near duplicates.
 
-    Rows that share a doc_id are one document; rows without one stay.
+    Every row is judged by its own text, also without a doc_id or with one that other rows share.
+    Rows that are equal in both are one document.
     """
-    extra = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(materialize(extra, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    judged = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    extra = materialize(judged.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "near-duplicates")
+    return docs.join(extra, row == F.col("_row"), "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -343,9 +343,9 @@ def load_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the extract files of every snapshot and of the catalogue, then load the served tables from them."""
     t = Tables(spark, folder)
     root = fresh_path(spark, "extracts")
-    write_entity_extracts(spark, folder, root)
+    xl.write_row_counts(write_entity_extracts(spark, folder, root), root)
     write_catalogue_extracts(t, f"{root}/catalogue")
     store = ServedStore(spark)
     xl.load_metadata_extracts(store, f"{root}/catalogue")
-    xl.load_source_extracts(store, root, snapshot_manifest(spark, folder), t.spec_dataset)
+    xl.load_source_extracts(store, root, snapshot_manifest(spark, folder), t.spec_dataset, counted=True)
     return dl.served_entities(store)

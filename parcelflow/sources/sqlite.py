@@ -2,8 +2,8 @@
 
 A snapshot is one SQLite file holding the full current state of one source; the file stem
 is the source name. The source reads one table from any number of snapshot files. Work is
-split into input partitions of at most ``rows_per_partition`` rowids per file, read in
-parallel by executors and returned as Arrow batches. Every value is returned as text
+split into ranges of rowids that begin at a stored row, of ``rows_per_partition`` ids or more
+where ids are sparse. They are read in parallel by executors and returned as Arrow batches. Every value is returned as text
 (snapshots write '' for missing values even in INTEGER columns), plus the stored
 ``rowid`` and the ``source`` name. Files must be on a path every executor can read.
 """
@@ -21,6 +21,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelflow.sources.shipping import ship_package
 
+# A stored row takes at least so many bytes of its file.
+_LEAST_ROW_BYTES = 4
+
 
 def _connect(path: str) -> sqlite3.Connection:
     return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
@@ -69,13 +72,16 @@ class SnapshotTableReader(DataSourceReader):
         for path in self.paths:
             with _connect(path) as conn:
                 low, high = conn.execute(f"SELECT min(rowid), max(rowid) FROM {_quote_ident(self.table)}").fetchone()
-            if low is None:
-                continue
-            start = low
-            while start <= high:
-                end = min(high, start + self.rows_per_partition - 1)
-                parts.append(RowidRange(path, start, end))
-                start = end + 1
+                if low is None:
+                    continue
+                # Sparse ids get wider ranges, so that there are no more of them than the file's rows can fill.
+                most = -(-os.path.getsize(path) // _LEAST_ROW_BYTES // self.rows_per_partition)
+                width = max(self.rows_per_partition, -(-(high - low + 1) // most))
+                after = f"SELECT min(rowid) FROM {_quote_ident(self.table)} WHERE rowid > ?"
+                while low is not None:
+                    end = min(high, low + width - 1)
+                    parts.append(RowidRange(path, low, end))
+                    (low,) = conn.execute(after, (end,)).fetchone()
         return parts or [RowidRange("", 1, 0)]
 
     def read(self, partition: RowidRange) -> Iterator:

@@ -49,6 +49,24 @@ def test_extract_files_replace_clear_or_keep(spark, tmp_path):
         load("entity|dataset|extra\n1|park|x\n", old)
 
 
+def test_a_truncated_extract_keeps_the_old_rows(spark, tmp_path):
+    """Made-up extracts: the second entity file lost its last row on the way."""
+    spec = spark.createDataFrame([("park", "c")], "dataset string, collection string")
+    store = ServedStore(spark)
+    for run, names, written in (("a", ["x", "y"], 2), ("b", ["z"], 2), ("c", ["z"], 1)):
+        root = tmp_path / run
+        _write(root / "entity" / "source=park", "entity|dataset|name\n" + "".join(f"{i}|park|{n}\n" for i, n in enumerate(names)))
+        _write(root / "old_entity" / "source=park", f"old_entity|dataset\n{ord(run)}|park\n")
+        rows = [("park", "entity", written), ("park", "old_entity", 1)]
+        counts = spark.createDataFrame(rows, "source string, table_name string, rows bigint")
+        xl.write_row_counts(counts, str(root))
+        manifest = counts.withColumnRenamed("rows", "source_rows").withColumn("valid", F.lit(True))
+        xl.load_source_extracts(store, str(root), manifest, spec, counted=True)
+        served = "".join(sorted(r.name for r in dl.served_entities(store).collect()))
+        assert served == {"a": "xy", "b": "xy", "c": "z"}[run]
+        assert [r.old_entity for r in dl.served_old_entities(store).collect()] == [ord(run)]
+
+
 def test_extract_files_serve_what_the_snapshots_do(spark, sf_tiny):
     loaded = load_jobs.load_extract_files(spark, sf_tiny)
     expected = load_jobs.load_dataset_snapshots(spark, sf_tiny)

@@ -3,6 +3,8 @@ import os
 import sqlite3
 from collections import Counter
 
+import pytest
+
 from parcelflow.plans import fact_jobs
 from parcelflow.operators import facts
 from parcelflow.sources.fact_api import read_fact_pages
@@ -34,6 +36,17 @@ def test_sqlite_snapshots_read_as_text_in_many_partitions(spark, tmp_path):
     assert Counter(map(tuple, df.collect())) == want
 
 
+@pytest.mark.parametrize("ids, most", [([1, 10**12], 2), ([-(2**63), 0, 2**63 - 1], 3), (range(0, 10**9, 10**6), 300)])
+def test_sparse_rowids_make_few_partitions(spark, tmp_path, ids, most):
+    """A snapshot made up for the test, with rows far apart."""
+    with sqlite3.connect(tmp_path / "far.sqlite3") as conn:
+        conn.execute("CREATE TABLE entity (entity INTEGER PRIMARY KEY, name TEXT)")
+        conn.executemany("INSERT INTO entity VALUES (?, 'x')", [(i,) for i in ids])
+    df = read_sqlite(spark, [str(tmp_path / "far.sqlite3")], "entity", rows_per_partition=20)
+    assert df.rdd.getNumPartitions() <= most
+    assert sorted(r.rowid for r in df.collect()) == list(ids)
+
+
 def test_fact_pages_follow_next_url_over_file_urls(spark, tmp_path, sf_small):
     # Pages written from the test tables' own fact pages, served through file: URLs.
     rows = spark.read.parquet(os.path.join(sf_small, "fact_page.parquet")).dropDuplicates(["url"]).collect()
