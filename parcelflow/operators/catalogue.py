@@ -202,6 +202,50 @@ def endpoint_health(publisher_source: DataFrame, collection_log: DataFrame) -> D
     )
 
 
+def publisher_coverage(
+    publisher_source: DataFrame, collection_log: DataFrame, resource: DataFrame, organisation: DataFrame, entities: DataFrame
+) -> DataFrame:
+    """Per dataset and organisation that should publish it: state of collection, freshness and served entities.
+
+    ``entities`` are the served rows. The state is no_endpoint, collected (an endpoint whose last
+    attempt succeeded), failing (attempts, but no such endpoint) or never_tried.
+    """
+    expected = _source_pipelines(publisher_source.where(F.col("organisation") != ""), "organisation", "endpoint")
+    expected = expected.select(F.col("pipeline").alias("dataset"), "organisation", blank_to_null_col("endpoint").alias("endpoint"))
+    health = endpoint_health(publisher_source, collection_log).select(
+        "endpoint", "attempts", "last_success",
+        (F.col("last_success").isNotNull() & (F.col("failures_since_success") == 0)).alias("working"),
+    )
+    updated = (
+        resource.where(F.col("start_date") != "")
+        .select("start_date", F.explode("endpoints").alias("endpoint"))
+        .groupBy("endpoint")
+        .agg(F.max("start_date").alias("last_updated"))
+    )
+    collected = (
+        expected.distinct()
+        .join(health, "endpoint", "left")
+        .join(updated, "endpoint", "left")
+        .groupBy("dataset", "organisation")
+        .agg(
+            F.when(F.count("endpoint") == 0, "no_endpoint")
+            .when(F.bool_or("working"), "collected")
+            .when(F.max("attempts") > 0, "failing")
+            .otherwise("never_tried")
+            .alias("state"),
+            F.max("last_success").alias("last_success"),
+            F.max("last_updated").alias("last_updated"),
+        )
+    )
+    publishers = organisation.select("organisation", F.col("entity").cast("string").alias("organisation_entity")).distinct()
+    owned = entities.select("dataset", "organisation_entity", "entity").distinct().join(publishers, "organisation_entity")
+    counts = owned.groupBy("dataset", "organisation").agg(F.count_distinct("entity").alias("entities"))
+    return collected.join(counts, ["dataset", "organisation"], "left").select(
+        "dataset", "organisation", "state", "last_success", "last_updated",
+        F.coalesce("entities", F.lit(0)).cast("bigint").alias("entities"),
+    )
+
+
 def dataset_publication(publisher_source: DataFrame) -> DataFrame:
     """Per dataset name: organisations expected to publish it, and those with an endpoint.
 

@@ -19,6 +19,7 @@ from parcelflow.functions import geometry as G
 from parcelflow.functions.normalise import blank_to_null_col
 from parcelflow.functions.parallel import spread_for_row_work
 from parcelflow.operators.catalogue import valid_datasets
+from parcelflow.operators.snapshots import row_digest
 
 PUBLISHED_TEXT_COLUMNS = [
     "name", "entry_date", "start_date", "end_date", "json", "organisation_entity", "prefix",
@@ -97,11 +98,12 @@ def with_parse(loadable: DataFrame) -> DataFrame:
 
 
 def published_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Published rows (own dataset, blanks as NULL, WKB geometry) from ``with_parse`` rows."""
+    """Published rows (own dataset, blanks as NULL, WKB geometry, digest of the text) from ``with_parse`` rows."""
     own = parsed.where(F.col("dataset") == F.col("source"))
     return own.select(
         "source", "entity", "dataset", *[blank_to_null_col(c).alias(c) for c in PUBLISHED_TEXT_COLUMNS],
         F.col("_p.wkb").alias("geometry"), F.col("_p.geometry_type").alias("before_type"),
+        row_digest().alias("row_digest"),
     )
 
 
@@ -187,8 +189,8 @@ def geometry_audit_by_dataset(published: DataFrame) -> DataFrame:
     return counts.select("dataset", *[F.col(c).cast("bigint").alias(c) for c in counts.columns[1:]])
 
 
-def repaired_entities(published: DataFrame) -> DataFrame:
-    """Published rows after repair, with stored WKB, its type and planar area."""
+def repaired_entities(published: DataFrame, *kept: str) -> DataFrame:
+    """Published rows after repair, with stored WKB, its type and planar area, and the ``kept`` columns."""
     r = with_repair(published)
     return r.select(
         "source", "entity", "dataset", *PUBLISHED_TEXT_COLUMNS,
@@ -197,6 +199,7 @@ def repaired_entities(published: DataFrame) -> DataFrame:
         F.col("_r.area").alias("geometry_area"),
         F.col("_r.outcome").alias("repair_outcome"),
         F.col("_r.changed").alias("repaired"),
+        *kept,
     )
 
 

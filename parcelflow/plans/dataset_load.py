@@ -26,7 +26,7 @@ ENTITY_DDL = (
     "entity BIGINT, name STRING, entry_date STRING, start_date STRING, end_date STRING, json STRING, "
     "organisation_entity STRING, prefix STRING, reference STRING, typology STRING, geojson STRING, "
     "geometry BINARY, point STRING, quality STRING, geometry_type STRING, geometry_area DOUBLE, "
-    "repaired BOOLEAN, dataset STRING"
+    "repaired BOOLEAN, row_digest STRING, dataset STRING"
 )
 OLD_ENTITY_SCHEMA = [
     ("old_entity", "bigint"), ("entry_date", "string"), ("start_date", "string"), ("end_date", "string"),
@@ -127,7 +127,7 @@ def publish_sources(
         observed,
         F.collect_set(F.when(F.col("_p.status") == "unparseable", F.col("source"))).alias("failed"),
     )
-    repaired = geo.repaired_entities(geo.published_from_parsed(checked))
+    repaired = geo.repaired_entities(geo.published_from_parsed(checked), "row_digest")
     folder, written = store.stage_partitions("entity", repaired)
     # Without entity rows nothing is observed; such sources still publish their retired ids.
     failed = [] if not written and loadable.isEmpty() else sorted(observed.get["failed"])
