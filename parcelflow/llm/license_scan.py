@@ -39,19 +39,44 @@ REFERENCES = (
     LicenseText("apache-2", "apache license version 2"),
     LicenseText("cc-by-nc", "cc by nc"),
 )
-# Notices as their licences word them.
+# Grants and notices as their licences word them. The required phrases reach to the words that tell a
+# licence from others with the same beginning.
 NOTICES = (
     LicenseText(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the Software), to deal in the Software without restriction",
-        ("free of charge to any person obtaining a copy",),
+        ("free of charge to any person obtaining a copy of this software", "to deal in"),
     ),
+    LicenseText(
+        "ncsa",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the Software), to deal with the Software without restriction",
+        ("free of charge to any person obtaining a copy of this software", "to deal with"),
+    ),
+    LicenseText(
+        "ofl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, "
+        "study, copy, merge, embed, modify, redistribute, and sell modified and unmodified copies of the Font Software",
+        ("to any person obtaining a copy of the font software",),
+    ),
+    LicenseText("ofl", "SIL Open Font License"),
     LicenseText(
         "apache-2",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
-        ("you may not use this file except in compliance with the license",),
+        ("apache license version 2 0", "you may not use this file except in compliance with the license"),
+    ),
+    LicenseText(
+        "mpl-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use "
+        "this file except in compliance with the License. You may obtain a copy of the License at",
+        ("mozilla public license version 1 1",),
+    ),
+    LicenseText(
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        ("mozilla public license v 2",),
     ),
     LicenseText(
         "bsd",
@@ -59,42 +84,72 @@ NOTICES = (
         "that the following conditions are met",
         ("redistribution and use in source and binary forms",),
     ),
+    # The third condition, with its number and without.
+    LicenseText("bsd-3", "materials provided with the distribution. 3. Neither the name of"),
+    LicenseText("bsd-3", "materials provided with the distribution. Neither the name of"),
     LicenseText("gpl", "licensed under the GNU General Public License", ("gnu general public license",)),
-    LicenseText("lgpl", "GNU Lesser General Public License"),
     LicenseText(
-        "mpl-2",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        ("mozilla public license v 2",),
+        "gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"
+    ),
+    LicenseText(
+        "gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
     ),
+    LicenseText("lgpl", "GNU Lesser General Public License"),
+    LicenseText("agpl", "GNU Affero General Public License"),
     LicenseText(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-        ("for any purpose with or without fee",),
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        ("for any purpose with or without fee is hereby granted provided that",),
+    ),
+    LicenseText(
+        "0bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted. The software is provided as is and the author disclaims all warranties",
+        ("for any purpose with or without fee is hereby granted the software is provided",),
+    ),
+    LicenseText(
+        "zlib",
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software",
+        ("in no event will the authors be held liable for any damages arising from the use of this software",),
     ),
     LicenseText("unlicense", "This is free and unencumbered software released into the public domain"),
+    LicenseText("epl", "Eclipse Public License"),
+    LicenseText("bsl", "Boost Software License"),
+    LicenseText("ogl-3", "Open Government Licence v3.0"),
+    LicenseText("cc0", "CC0 1.0 Universal"),
+    LicenseText("cc-by", "Creative Commons Attribution 4.0 International"),
     LicenseText("cc-by-sa", "cc by sa"),
+    LicenseText("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    LicenseText("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
 )
 
 _COUNT_SCHEMA = "word binary, n bigint"
+# Stands for all documents among the counted words; no word is empty.
+_ALL = b""
 _PLACE = pa.struct(
     [("label", pa.string()), ("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64()), ("exact", pa.bool_())]
 )
 
 
-def document_frequencies(documents: DataFrame, vocabulary: Sequence[bytes], text: str = "text") -> dict[bytes, int]:
-    """In how many documents each word of a fixed, small vocabulary stands, over all documents."""
+def document_frequencies(
+    documents: DataFrame, vocabulary: Sequence[bytes], text: str = "text"
+) -> tuple[dict[bytes, int], int]:
+    """In how many documents each word of a fixed, small vocabulary stands, and how many documents there are."""
     words = frozenset(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
+            seen[_ALL] += len(batch[0])
             for t in batch[0]:
                 seen.update(words.intersection(word_bytes(t.as_py())))
         yield pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
     counted = documents.select(F.col(text)).mapInArrow(count, _COUNT_SCHEMA)
-    return {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    totals = {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    return totals, totals.pop(_ALL, 0)
 
 
 class LicenseIndex:
@@ -156,8 +211,7 @@ def scan_licenses(
     """
     ship_package(documents.sparkSession)
     vocabulary = sorted({w for t in texts for w in word_bytes(t.text)})
-    frequencies = document_frequencies(documents, vocabulary, text)
-    index = LicenseIndex(texts, frequencies, max(frequencies.values(), default=0))
+    index = LicenseIndex(texts, *document_frequencies(documents, vocabulary, text))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

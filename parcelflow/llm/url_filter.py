@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.text import ascii_lower
@@ -17,12 +18,15 @@ STRICT_TERMS = (
     "porn", "porno", "xxx", "hentai", "camgirls", "escorts", "phishing", "malware", "keygen", "warez",
     "buyviagra", "childporn",
 )
-# Each of these words also stands in harmless URLs; several different ones together do not.
-SOFT_TERMS = (
-    "ads", "adserver", "affiliate", "banner", "bet", "betting", "bonus", "casino", "cheap", "click", "crack",
-    "dating", "free", "gambling", "jackpot", "loan", "nude", "pills", "poker", "popup", "sex", "sexy", "slots",
-    "torrent", "track", "tracker", "viagra",
-)
+# These words also stand in harmless URLs; several different ones together do not. A word that is
+# common in ordinary pages weighs 1, one that seldom is weighs 2.
+SOFT_TERMS = {
+    "ads": 1, "affiliate": 1, "banner": 1, "bonus": 1, "cheap": 1, "click": 1, "crack": 1, "dating": 1, "discount": 1,
+    "free": 1, "loan": 1, "loans": 1, "pills": 1, "popup": 1, "replica": 1, "sex": 1, "track": 1, "tracker": 1, "winner": 1,
+    "adserver": 2, "adult": 2, "bet": 2, "betting": 2, "casino": 2, "cialis": 2, "escort": 2, "gambling": 2, "jackpot": 2,
+    "nude": 2, "nudes": 2, "payday": 2, "poker": 2, "roulette": 2, "sexy": 2, "slots": 2, "sportsbook": 2, "torrent": 2,
+    "viagra": 2,
+}
 
 
 @dataclass(frozen=True)
@@ -57,34 +61,49 @@ def matching_rule(host: Column, path: Column, rules: Iterable[UrlRule], value: s
     return found
 
 
-def vocabulary_hits(strict: Sequence[str], soft: Sequence[str]):
-    """Column function: how many distinct strict and soft words a URL holds, as a struct."""
+def read_vocabulary(spark: SparkSession, path: str) -> tuple[list[str], dict[str, int]]:
+    """Strict words, and soft words with their weights, from a text file that is small enough for every task.
+
+    Each line holds a word and its weight or ``strict``, apart by white space; blank lines and lines
+    that begin with ``#`` say nothing.
+    """
+    lines = [r.value.split() for r in spark.read.text(path).collect()]
+    terms = [(line[0].lower(), line[1]) for line in lines if line and not line[0].startswith("#")]
+    return [t for t, weight in terms if weight == "strict"], {t: int(w) for t, w in terms if w != "strict"}
+
+
+def vocabulary_hits(strict: Sequence[str], soft: Mapping[str, int]):
+    """Column function: how many distinct strict and soft words a URL holds, and what the soft ones weigh.
+
+    Percent-escapes are decoded first, so that they neither hide a word nor touch one.
+    """
 
     def automaton():
         import ahocorasick
 
         machine = ahocorasick.Automaton()
-        for weight, terms in (("soft", soft), ("strict", strict)):
-            for term in terms:
-                machine.add_word(term, (weight, term))
+        # A strict word has no weight of its own: one is enough.
+        for term, weight in {**soft, **dict.fromkeys(strict)}.items():
+            machine.add_word(term, (term, weight))
         machine.make_automaton()
         return machine
 
-    @F.pandas_udf("strict int, soft int")
+    @F.pandas_udf("strict int, soft int, weight int")
     def hits(urls: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         machine = automaton() if strict or soft else None
         for batch in urls:
             counts = []
             for url in batch:
-                found = set()
-                for end, (weight, term) in machine.iter(url) if machine and url else ():
+                found = {}
+                url = unquote(url).lower() if url and "%" in url else url
+                for end, (term, weight) in machine.iter(url) if machine and url else ():
                     start = end - len(term) + 1
                     # A term counts as a word of its own: no letter or digit touches it.
                     if not (start and url[start - 1].isalnum()) and not url[end + 1 : end + 2].isalnum():
-                        found.add((weight, term))
-                n = sum(w == "strict" for w, _ in found)
-                counts.append((n, len(found) - n))
-            yield pd.DataFrame(counts, columns=["strict", "soft"])
+                        found[term] = weight
+                weights = [w for w in found.values() if w is not None]
+                counts.append((len(found) - len(weights), len(weights), sum(weights)))
+            yield pd.DataFrame(counts, columns=["strict", "soft", "weight"])
 
     return hits
 
@@ -93,14 +112,14 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule] = (),
     strict: Sequence[str] = STRICT_TERMS,
-    soft: Sequence[str] = SOFT_TERMS,
-    soft_limit: int = 2,
+    soft: Mapping[str, int] = SOFT_TERMS,
+    least_weight: int = 3,
     url: str = "url",
 ) -> DataFrame:
     """Add host, path, rule, strict_hits, soft_hits and verdict (``allow`` or ``block``).
 
-    The longest rule that fits decides. Without one, a URL is blocked on one strict word or
-    on ``soft_limit`` different soft words. A null URL, or one without ``://``, has an empty
+    The longest rule that fits decides. Without one, a URL is blocked on one strict word or on two
+    or more different soft words that weigh ``least_weight`` together. A null URL, or one without ``://``, has an empty
     host and path and is allowed unless its words block it. Columns of ``pages`` with the
     added names are replaced.
     """
@@ -114,7 +133,7 @@ def judge_urls(
         vocabulary_hits(strict, soft)(ascii_lower(F.coalesce(F.col(url), F.lit("")))).alias("_hits"),
     )
     host, path, hits = F.col("host"), F.col("path"), F.col("_hits")
-    by_words = F.when((hits.strict >= 1) | (hits.soft >= soft_limit), "block").otherwise("allow")
+    by_words = F.when((hits.strict >= 1) | ((hits.soft >= 2) & (hits.weight >= least_weight)), "block").otherwise("allow")
     return seen.select(
         *[c for c in seen.columns if c != "_hits"],
         matching_rule(host, path, rules, "name").alias("rule"),

@@ -44,6 +44,38 @@ def test_changed_notices_and_odd_rows(spark, odd_documents, no_documents):
     assert license_scan.scan_licenses(no_documents).count() == 0
 
 
+HEADERS = {
+    "apache-2": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at",
+    "mpl-1.1": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use '
+    "this file except in compliance with the License. You may obtain a copy of the License at",
+    "ofl": "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, study",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including',
+    "ncsa": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal with the Software without restriction, including',
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    'granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES',
+    "agpl": "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "gpl,gpl-3": "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+    "version 3 of the License, or (at your option) any later version.",
+    "bsd-3": "other materials provided with the distribution.\n3. Neither the name of the copyright holder nor",
+}
+
+
+def test_similar_notices_are_told_apart(spark):
+    rows = spark.createDataFrame([(i, f"Copyright 2020\n{t} more") for i, t in enumerate(HEADERS.values())], "doc_id int, text string")
+    got = {r.doc_id: r.labels for r in license_scan.license_summary(license_scan.scan_licenses(rows)).collect()}
+    assert [got[i] for i in range(len(HEADERS))] == list(HEADERS)
+
+
+def test_rarity_counts_all_documents(spark):
+    rows = spark.createDataFrame([("a b a",), ("b",), ("c",), (None,)], "text string")
+    assert license_scan.document_frequencies(rows, [b"a", b"b", b"x"]) == ({b"a": 1, b"b": 2}, 4)
+
+
 def leaks(documents, items, words, size=10):
     """Hit words and items of each document, window by window."""
     windows = {}
@@ -104,3 +136,20 @@ def test_url_words(spark):
     }
     rows = spark.createDataFrame([(u, "old") for u in urls], "url string, verdict string")
     assert {r.url: r.verdict for r in url_filter.judge_urls(rows).collect()} == urls
+
+
+def test_escaped_and_weighted_words(spark, tmp_path):
+    urls = {
+        "http://a.example/?q=%20casino%20poker": "block", "http://a.example/?q=casino+poker": "block",
+        "http://a.example/c%61sino-pok%65r": "block", "http://a.example/free-loan-advice": "allow",
+        "http://a.example/casino": "allow", "http://a.example/casino/casino": "allow", "http://a.example/%58XX": "block",
+        "http://a.example/100%/x%zz": "allow", "http://a.example/%ff%20": "allow",
+    }
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.verdict for r in url_filter.judge_urls(rows).collect()} == urls
+
+    (tmp_path / "terms.txt").write_text("# made up for the test\nspam strict\n\nLoan 2\nadvice 1\n")
+    strict, soft = url_filter.read_vocabulary(spark, str(tmp_path / "terms.txt"))
+    assert (strict, soft) == (["spam"], {"loan": 2, "advice": 1})
+    judged = url_filter.judge_urls(rows, strict=strict, soft=soft).where("verdict = 'block'").collect()
+    assert [r.url for r in judged] == ["http://a.example/free-loan-advice"]
