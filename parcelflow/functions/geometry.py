@@ -33,6 +33,7 @@ REPAIR_TYPE = (
 )
 BOUNDS_TYPE = "struct<min_x:double,min_y:double,max_x:double,max_y:double>"
 SUBDIVIDE_TYPE = "array<struct<wkb:binary,vertices:bigint,area:double>>"
+QUARTERS_TYPE = f"array<struct<cell:{BOUNDS_TYPE},wkb:binary,area:double>>"
 
 _UDFS = {
     "pf_geom_parse": ("ParseWkt", PARSE_TYPE),
@@ -42,6 +43,7 @@ _UDFS = {
     "pf_geom_bounds": ("Bounds", BOUNDS_TYPE),
     "pf_geom_holds_point": ("HoldsPoint", "boolean"),
     "pf_geom_shared_area": ("SharedArea", "double"),
+    "pf_geom_unite_quarters": ("UniteQuarters", QUARTERS_TYPE),
     "pf_geom_as_text": ("AsText", "string"),
 }
 
@@ -130,3 +132,8 @@ def holds_point(wkb: Column, x: Column, y: Column) -> Column:
 def shared_area(first: Column, second: Column) -> Column:
     """Planar area that two valid WKB geometries share."""
     return F.call_function("pf_geom_shared_area", first, second)
+
+
+def unite_quarters(wkbs: Column | str, cell: Column | str) -> Column:
+    """array(struct(cell, wkb, area)): the union of an array of WKB geometries in each quarter of a cell."""
+    return F.call_function("pf_geom_unite_quarters", wkbs, cell)
