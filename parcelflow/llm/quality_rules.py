@@ -1,9 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule rejects documents whose value lies above a cutoff. Cutoffs are order statistics of
-labelled good documents: the exact binomial distribution says how many of them may lie above a
-cutoff while, with the chosen confidence over all rules and strata together, no more than the
-allowed share of good documents is rejected. Everything is built-in column functions.
+Each rule looks at one property of a text and gives points for values that are more common among
+labelled bad documents than among all documents. Documents whose points add up to more than a
+cutoff are rejected. Labelled good documents take no part in setting the points, beyond being
+documents like all others; they are held out for the cutoffs. The exact binomial distribution
+says how many of a language's labelled good documents may lie above its cutoff while, with the
+chosen confidence over all languages together, no more than the allowed share of its good
+documents is rejected. One cutoff for all rules needs far fewer labels than one for each.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -19,11 +23,15 @@ from parcelflow.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
-# Rule values are whole thousandths up to this bound, which bounds the table of cutoffs.
+# Rule values are whole thousandths up to this bound.
 TOP = 10_000
+# Values of a rule are counted in steps that grow with the value, four for each doubling.
+STEPS = math.floor(4 * math.log2(1 + TOP)) + 1
+# Steps that hold a smaller share of the documents than this hardly give points.
+RARE = 0.01
 
 LANGUAGES = ("en", "de", "fr", "es")
-# The stratum of all documents together; its cutoffs serve strata with too few labels.
+# The stratum of all documents together; its cutoff serves strata with too few labels.
 POOLED = "all"
 
 
@@ -96,7 +104,7 @@ def base_failed() -> Column:
 
 
 def rule_values() -> dict[str, Column]:
-    """What the rules with learned cutoffs look at, in thousandths."""
+    """What the rules with learned points look at, in thousandths."""
 
     def share(part: Column, whole: Column) -> Column:
         return F.least(F.lit(TOP), F.coalesce(F.try_divide(1000 * part, whole), F.lit(0)).cast("int"))
@@ -136,49 +144,90 @@ def allowed_above(n: Column, risk: float, doubt: float) -> Column:
     return F.aggregate(counts, start, step, lambda acc: F.when(acc["k"] >= 0, acc["k"]))
 
 
+def _steps(rules: Mapping[str, Column]) -> Column:
+    """(rule, step) of a document for every rule."""
+    return F.array(*[F.struct(F.lit(r).alias("rule"), _step(v).alias("step")) for r, v in rules.items()])
+
+
+def _step(value: Column) -> Column:
+    return F.floor(4 * F.log2(1 + value)).cast("int")
+
+
+def learn_points(documents: DataFrame, bad: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """One row with an array of points for each rule, indexed by the step of its value.
+
+    A step's points are the logarithm of its share of the ``bad`` documents over its share of all
+    ``documents``, both raised by ``RARE``, so that they mean the same however many documents or
+    labels there are. Without bad documents every step has no points.
+    """
+
+    def shares(rows: DataFrame, name: str) -> DataFrame:
+        counted = rows.select(F.inline(_steps(rules))).groupBy("rule", "step").agg(F.count(F.lit(1)).alias("n"))
+        # At most STEPS rows for each rule.
+        return counted.select("rule", "step", (F.col("n") / F.sum("n").over(Window.partitionBy("rule"))).alias(name))
+
+    both = shares(documents, "all").join(shares(bad, "bad").withColumn("known", F.lit(True)), ["rule", "step"], "full")
+    some = F.coalesce(F.max("known").over(Window.partitionBy("rule")), F.lit(False))
+    ratio = (F.coalesce("bad", F.lit(0.0)) + RARE) / (F.coalesce("all", F.lit(0.0)) + RARE)
+    points = both.select("rule", "step", F.when(some, F.log(ratio)).otherwise(0.0).alias("points"))
+
+    def by_step(rule: str) -> Column:
+        own = F.when(F.col("rule") == rule, F.struct("step", "points"))
+        return F.map_from_entries(F.collect_list(own)).alias(rule)
+
+    def dense(rule: str) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(STEPS - 1))
+        return F.transform(numbers, lambda i: F.coalesce(F.try_element_at(F.col(f"`{rule}`"), i), F.lit(0.0))).alias(rule)
+
+    return points.agg(*map(by_step, rules)).select(F.struct(*map(dense, rules)).alias("_points"))
+
+
+def add_points(documents: DataFrame, points: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:
+    """Add the sum of a document's points over all rules, in whole hundredths."""
+    total = sum((F.get(F.col("_points")[rule], _step(value)) for rule, value in rules.items()), F.lit(0.0))
+    # One row of STEPS numbers for each rule.
+    return documents.crossJoin(F.broadcast(points)).withColumn(name, F.round(100 * total).cast("int")).drop("_points")
+
+
 def select_cutoffs(
-    statistics: DataFrame,
+    labelled: DataFrame,
     stratum: Column,
     n_strata: int,
-    rules: Mapping[str, Column],
+    value: Column,
     risk: float = 0.01,
     doubt: float = 0.05,
     keep_power: float = 0.98,
     least_power: float = 0.02,
 ) -> DataFrame:
-    """(stratum, rule, cutoff) from statistics with a label ``quality`` (1 good, 0 bad).
+    """(stratum, cutoff) of whole-numbered values, from rows with a label ``quality`` (1 good, 0 bad).
 
-    ``risk`` is the share of good documents of a stratum that all rules together may reject;
-    it holds for every stratum at once with probability 1 - ``doubt``. Among cutoffs that keep
-    the guarantee, the highest is taken that still rejects ``keep_power`` of the bad documents
-    the lowest would reject. Rules that reject under ``least_power`` of the bad get a null cutoff.
-    Strata with too few labelled good documents are left out.
+    ``risk`` is the share of a stratum's good documents that may lie above its cutoff; it holds
+    for every stratum at once with probability 1 - ``doubt``. Among cutoffs that keep the
+    guarantee, the highest is taken that still rejects ``keep_power`` of the bad documents the
+    lowest would reject. The cutoff is null where it would reject under ``least_power`` of the
+    bad. Strata with too few labelled good documents are left out.
     """
-    tests = n_strata * len(rules)
-    values = F.array(*[F.struct(F.lit(r).alias("rule"), v.alias("value")) for r, v in rules.items()])
-    labelled = statistics.where(F.col("quality").isin(0, 1))
     counted = (
-        labelled.select(stratum.alias("stratum"), "quality", F.inline(values))
-        .groupBy("stratum", "rule", "value")
+        labelled.where(F.col("quality").isin(0, 1))
+        .groupBy(stratum.alias("stratum"), value.alias("value"))
         .agg(F.sum(F.col("quality").cast("bigint")).alias("good"), F.sum((1 - F.col("quality")).cast("bigint")).alias("bad"))
     )
-    # At most TOP + 1 values for each rule and stratum.
-    group = Window.partitionBy("stratum", "rule")
+    group = Window.partitionBy("stratum")
     above = group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     steps = counted.select(
-        "stratum", "rule", "value",
+        "stratum", "value",
         F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
         F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"),
         F.sum("good").over(group).alias("n_good"),
         F.sum("bad").over(group).alias("n_bad"),
     )
     totals = steps.select("stratum", "n_good").distinct()
-    limits = totals.select("stratum", allowed_above(F.col("n_good"), risk / len(rules), doubt / tests).alias("allowed"))
+    limits = totals.select("stratum", allowed_above(F.col("n_good"), risk, doubt / n_strata).alias("allowed"))
     valid = steps.join(limits, "stratum").where(F.col("good_above") <= F.col("allowed"))
     most = valid.withColumn("_most", F.max("bad_above").over(group))
     useful = (F.col("_most") > 0) & (F.col("_most") >= least_power * F.col("n_bad"))
     chosen = F.when(useful & (F.col("bad_above") >= keep_power * F.col("_most")), F.col("value"))
-    return most.groupBy("stratum", "rule").agg(F.max(chosen).alias("cutoff"))
+    return most.groupBy("stratum").agg(F.max(chosen).alias("cutoff"))
 
 
 def language_stratum(lang: Column, languages: Sequence[str] = LANGUAGES) -> Column:
@@ -186,44 +235,43 @@ def language_stratum(lang: Column, languages: Sequence[str] = LANGUAGES) -> Colu
     return F.when(lang.isin(*languages), lang).otherwise("other")
 
 
-def apply_rules(
-    statistics: DataFrame, cutoffs: DataFrame, stratum: Column, rules: Mapping[str, Column]
-) -> DataFrame:
-    """Add ``base_failed`` and ``kept``; a document goes if the base rule or any cutoff rejects it.
+def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame, stratum: Column, value: Column) -> DataFrame:
+    """Add ``base_failed`` and ``kept``; a document goes if the base rule or its stratum's cutoff rejects it.
 
-    Strata that ``cutoffs`` leaves out are judged by the cutoffs of the stratum ``POOLED``.
+    Strata that ``cutoffs`` leaves out are judged by the cutoff of the stratum ``POOLED``.
     """
-    # One row of at most strata times rules cutoffs.
-    table = cutoffs.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.concat_ws("\n", "stratum", "rule").alias("k"), F.col("cutoff").alias("v")))
-        ).alias("_cutoffs")
-    )
-    joined = statistics.crossJoin(F.broadcast(table))
-    rejected = F.lit(False)
-    for rule, value in rules.items():
-        own, pooled = F.concat_ws("\n", stratum, F.lit(rule)), F.lit(f"{POOLED}\n{rule}")
-        limit = F.try_element_at("_cutoffs", F.when(F.map_contains_key("_cutoffs", own), own).otherwise(pooled))
-        rejected = rejected | F.coalesce(value > limit, F.lit(False))
+    # One row with a cutoff for each stratum.
+    table = cutoffs.agg(F.map_from_entries(F.collect_list(F.struct("stratum", "cutoff"))).alias("_cutoffs"))
+    own = F.when(F.map_contains_key("_cutoffs", stratum), stratum).otherwise(POOLED)
+    rejected = F.coalesce(value > F.try_element_at("_cutoffs", own), F.lit(False))
     failed = base_failed()
+    joined = statistics.crossJoin(F.broadcast(table))
     return joined.withColumns({"base_failed": failed, "kept": ~failed & ~rejected}).drop("_cutoffs")
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics, ``base_failed`` and ``kept`` of every document, with cutoffs learned from ``labels``.
+    """Statistics, ``base_failed`` and ``kept`` of every document, with rules learned from ``labels``.
 
     ``documents`` has doc_id, text and lang; other columns pass through, except those with the
-    names of added ones. ``labels`` has doc_id and quality. Rows without a
-    label take no part in learning. Languages with too few labelled good documents for cutoffs
-    of their own get those learned over all languages together, whose guarantee holds for the
-    documents of all languages together and not for each one. If even all labels together are
-    too few for the guarantee, only the base rule rejects.
+    names of added ones. ``labels`` has doc_id and quality. Rows without a label take no part in
+    choosing cutoffs. A language needs 477 labelled good documents that pass the base rule for a
+    cutoff of its own. Those with fewer get the one learned over all languages together, whose
+    guarantee holds for the documents of all languages together and not for each one. If even
+    all labels together are too few for the guarantee, only the base rule rejects.
     """
     statistics = materialize(text_statistics(documents), "text-statistics")
     rules, stratum = rule_values(), language_stratum(F.col("lang"))
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).select("doc_id", "quality").distinct()
-    learned = statistics.where(~base_failed()).join(known, "doc_id")
+    passed = statistics.where(~base_failed())
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+    known = known.select("doc_id", F.col("quality").alias("_quality")).distinct()
+    read = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
+    learned = materialize(
+        passed.join(known, "doc_id").select(stratum.alias("stratum"), F.col("_quality").alias("quality"), *read),
+        "labelled-statistics",
+    )
+    points = materialize(learn_points(passed, learned.where("quality = 0"), rules), "rule-points")
     # Every row counts in its own stratum and in the pooled one.
-    twice = learned.withColumn("_stratum", F.explode(F.array(stratum, F.lit(POOLED))))
-    cutoffs = select_cutoffs(twice, F.col("_stratum"), len(LANGUAGES) + 2, rules)
-    return apply_rules(statistics, cutoffs, stratum, rules)
+    twice = add_points(learned, points, rules, "_sum").withColumn("stratum", F.explode(F.array("stratum", F.lit(POOLED))))
+    cutoffs = select_cutoffs(twice, F.col("stratum"), len(LANGUAGES) + 2, F.col("_sum"))
+    judged = apply_cutoffs(add_points(statistics, points, rules, "_sum"), cutoffs, stratum, F.col("_sum"))
+    return judged.drop("_sum")
