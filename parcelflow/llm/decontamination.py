@@ -15,10 +15,14 @@ from parcelflow.llm.text import ascii_lower, let
 from parcelflow.session import materialize
 
 SHINGLE = 3
-# Marks the one row by which every document is known, with or without shingles of an item.
-_DOCUMENT = 0
-# Item shingles up to this number (16 bytes each) are broadcast; more are joined by a shuffle.
+# Values below this mark the one row by which every document is known, with or without shingles
+# of an item. They are many, so that no task gets the rows of all documents.
+_MARKS = 4096
+# Item shingles up to this number (16 bytes each) are broadcast; more are joined by a shuffle,
+# into which only document shingles go that pass a bit filter of fixed size.
 BROADCAST_SHINGLES = 1_000_000
+# The filter is a table of 1,024 arrays of 2,048 numbers with 64 bits each: 16 MB.
+_ARRAYS, _NUMBERS, _BITS = 1024, 2048, 64
 
 
 def word_hashes(text: Column) -> Column:
@@ -53,6 +57,39 @@ def item_windows(benchmark: DataFrame, words: int, key: str, text: str) -> DataF
     ).distinct()
 
 
+def _filter_place(hashed: Column) -> tuple[Column, Column, Column]:
+    """Array, number and bit of a hash in the filter."""
+    rest = F.pmod(hashed, F.lit(_ARRAYS * _NUMBERS * _BITS))
+    array, number = F.floor(rest / (_NUMBERS * _BITS)), F.floor(rest / _BITS) % _NUMBERS
+    return array.cast("int"), number.cast("int"), (rest % _BITS).cast("int")
+
+
+def bit_filter(hashes: DataFrame, column: str) -> DataFrame:
+    """One row whose ``bits`` say which hashes may be in a table; its size is fixed.
+
+    Every hash of the table passes. Of others, about one in 130 passes for each million distinct
+    hashes in the table.
+    """
+    array, number, bit = _filter_place(F.col(column))
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
+    used = (
+        hashes.select(array.alias("array"), number.alias("number"), bit.alias("bit"))
+        .groupBy("array", "number")
+        .agg(F.bit_or(one).alias("used"))
+    )
+    every = hashes.sparkSession.range(_ARRAYS * _NUMBERS).select(
+        F.floor(F.col("id") / _NUMBERS).cast("int").alias("array"), (F.col("id") % _NUMBERS).cast("int").alias("number")
+    )
+    filled = every.join(used, ["array", "number"], "left").withColumn("used", F.coalesce("used", F.lit(0).cast("bigint")))
+    arrays = filled.groupBy("array").agg(F.sort_array(F.collect_list(F.struct("number", "used")))["used"].alias("used"))
+    return arrays.agg(F.sort_array(F.collect_list(F.struct("array", "used")))["used"].alias("bits"))
+
+
+def may_contain(bits: Column, hashed: Column) -> Column:
+    array, number, bit = _filter_place(hashed)
+    return F.getbit(F.get(F.get(bits, array), number), bit) == 1
+
+
 def find_windows(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -73,21 +110,26 @@ def find_windows(
     distinct = windows.select("length", "size", "shingles").distinct()
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect())  # at most SHINGLE values
     wanted = windows.select(F.explode("shingles").alias("shingle")).distinct()
-    wanted = wanted.unionByName(documents.sparkSession.range(1).select(F.lit(_DOCUMENT).cast("bigint").alias("shingle")))
-    if wanted.count() <= BROADCAST_SHINGLES:
-        wanted = F.broadcast(wanted)
+    wanted = wanted.union(documents.sparkSession.range(_MARKS)).distinct()
+    small = wanted.count() <= BROADCAST_SHINGLES
 
     # One array holds the marker and the shingles of every size in turn.
     hashed = documents.select(
         F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), word_hashes(F.col(text)).alias("_h")
     )
-    every = F.concat(F.array(F.lit(_DOCUMENT).cast("bigint")), *[_shingles("_h", s) for s in sizes])
+    mark = F.pmod(F.xxhash64("_key", "_text"), F.lit(_MARKS)).cast("bigint")
+    every = F.concat(F.array(mark), *[_shingles("_h", s) for s in sizes])
     placed = hashed.select("_key", "_text", F.size("_h").alias("n_words"), F.posexplode(every).alias("_at", "shingle"))
     size, start, before = F.lit(0), F.lit(-1), F.lit(1)
     for s in sizes:
         own = F.col("_at") >= before
         size, start = F.when(own, s).otherwise(size), F.when(own, F.col("_at") - before).otherwise(start)
         before = before + F.greatest(F.col("n_words") - s + 1, F.lit(0))
+    if small:
+        wanted = F.broadcast(wanted)
+    else:
+        bits = materialize(bit_filter(wanted, "shingle"), "shingle-filter")
+        placed = placed.join(F.broadcast(bits), may_contain(F.col("bits"), F.col("shingle")), "left_semi")
     found = materialize(
         placed.join(wanted, "shingle", "left_semi").select(
             "_key", "_text", "n_words", size.alias("size"), start.alias("start"), "shingle"

@@ -1,11 +1,10 @@
 """Best-fit packing of token pieces into sequences of a fixed capacity.
 
-Pieces and gaps are range-sorted by size and matched in supersteps, one per piece length from
-long to short: all pieces of a length go to the smallest gaps that hold them, the rank within
-the length says which piece gets which gap, the gaps shrink, and the next length follows.
-Pieces of one length are interchangeable, so a superstep works on runs (how many pieces, how
-many equal gaps); the capacity bounds their number, whatever the size of the corpus. The
-pieces then find their places by rank, in parallel.
+Pieces of one length are interchangeable, so best fit is decided on counts: how many pieces have
+each length, and how many sequences have each gap. The capacity bounds the number of lengths,
+whatever the size of the corpus, and one loop goes through them from long to short: all pieces of
+a length go to the smallest gaps that hold them, the gaps shrink, and the next length follows.
+Spark counts the lengths, ranks the pieces of each length, and places every piece by its rank.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from parcelflow.session import materialize
 from parcelflow.sources.shipping import ship_package
 
 CAPACITY = 1024
-# Parts into which the pieces of one length are split for ranking.
+# Least number of parts into which the pieces of one length are split for ranking.
 PARTS = 256
 
 
@@ -120,7 +119,9 @@ def pack(pieces: DataFrame, order: Sequence[str], capacity: int = CAPACITY) -> D
     """
     spark = pieces.sparkSession
     keep = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = pieces.select(*keep, F.pmod(F.xxhash64(*order), F.lit(PARTS)).alias("_part"))
+    # Larger corpora are run with more shuffle partitions, and get as many parts.
+    parts = max(PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pieces = pieces.select(*keep, F.pmod(F.xxhash64(*order), F.lit(parts)).alias("_part"))
     counts = materialize(pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")), "piece-counts")
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     if any(not 1 <= n <= capacity for n in totals):

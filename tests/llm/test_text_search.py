@@ -119,6 +119,22 @@ def test_leaks_of_short_items_and_odd_rows(spark, words, odd_documents, no_docum
     assert len(nothing) == len(documents) and not any(r.spans for r in nothing)
 
 
+def test_large_benchmarks_use_a_filter(spark, monkeypatch, sf_small):
+    """Shingles that are too many to broadcast are joined behind the filter, with equal results."""
+    folder = sf_small
+    want = sorted(jobs.find_benchmark_leaks(spark, folder).collect())
+    monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", 0)
+    assert sorted(jobs.find_benchmark_leaks(spark, folder).collect()) == want
+
+
+def test_filter_passes_every_hash_of_its_table(spark):
+    hashes = spark.range(50_000).select(F.xxhash64("id").alias("h"), (F.col("id") < 20_000).alias("inside"))
+    bits = decontamination.bit_filter(hashes.where("inside"), "h")
+    passed = hashes.join(F.broadcast(bits), decontamination.may_contain(F.col("bits"), F.col("h")), "left_semi")
+    counts = {r.inside: r["count"] for r in passed.groupBy("inside").count().collect()}
+    assert counts[True] == 20_000 and counts.get(False, 0) < 100
+
+
 def test_urls(spark, odd_dir):
     for r in jobs.judge_page_urls(spark, odd_dir).join(spark.read.parquet(f"{odd_dir}/pages.parquet"), "page_id").collect():
         match = re.search(r"://([^/?#]*)([^?#]*)", r.url or "")
