@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.functions import geometry as G
+from parcelflow.functions.parallel import spread_for_row_work
 from parcelflow.operators import geometry as geo
+from parcelflow.plans import load_jobs
 
 # Shapes with closed-form repaired areas (planar): id, WKT, valid, simple, outcome, area, parts.
 SHAPES = [
@@ -87,3 +89,43 @@ def test_load_geometry_fails_on_unparseable(spark):
     bad = spark.createDataFrame([(4, "POLYGON((0 0,1 0")], "entity long, geometry string")
     with pytest.raises(Exception):
         geo.load_geometry(bad).collect()
+
+
+def test_rows_of_one_row_group_are_dealt_out(spark, tmp_path):
+    """One large row group is read by a single task; the geometry work must not stay in it."""
+    rows = spark.range(4000).select(F.col("id").alias("entity"), F.lit("d").alias("dataset"), F.repeat(F.uuid(), 20).alias("pad"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        scan = spark.read.parquet(str(tmp_path / "one"))
+        assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        spread = spread_for_row_work(scan).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(r["count"] for r in spread) == 4000
+    assert max(r["count"] for r in spread) < 2 * 4000 / spark.sparkContext.defaultParallelism
+
+
+def test_repair_runs_once_and_after_rows_are_dealt_out(spark, sf_tiny):
+    plan = load_jobs.subdivide_geometries(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("pf_geom_repair") == 1
+    assert plan.index("pf_geom_repair") < plan.index("Repartition")
+
+
+def test_cuts_through_holes_corners_and_edges(spark):
+    """Combs with a hole whose corners and edges lie on the first cuts; made up for the test."""
+    teeth = [(x + dx, 8 + dy) for x in range(16, 0, -1) for dx, dy in ((0, 0), (-0.5, 4))]
+    shell = [(0, 0), (16, 0), *teeth, (0, 8), (0, 0)]
+    holes = {1: [(6, 2), (10, 2), (10, 6), (6, 6)], 2: [(8, 2), (10, 4), (8, 6), (6, 4)], 3: [(8, 2), (12, 2), (12, 6), (8, 6)]}
+    text = lambda ring: "(" + ",".join(f"{x} {y}" for x, y in ring) + ")"
+    rows = [(i, f"POLYGON({text(shell)},{text([*h, h[0]])})") for i, h in holes.items()]
+    G.register_geometry_functions(spark)
+    shapes = spark.createDataFrame(rows, "entity long, wkt string").select(
+        "entity", F.lit("d").alias("dataset"), G.parse_wkt("wkt").wkb.alias("geometry")
+    )
+    whole = {r.entity: r.m for r in shapes.select("entity", G.measure("geometry").alias("m")).collect()}
+    pieces = geo.subdivide_geometries(shapes, 8)
+    assert pieces.where(~G.measure("geometry_subdivided").is_valid | (F.col("vertices") > 8)).isEmpty()
+    got = {r.entity: r.area for r in geo.piece_summary(pieces).collect()}
+    assert all(m.is_valid and got[i] == pytest.approx(m.area) for i, m in whole.items()) and len(got) == 3
