@@ -34,6 +34,17 @@ def test_shared_land_counts_once(spark):
         assert all(got[d] == pytest.approx(want[d]) for d in want)
 
 
+def test_land_without_overlaps_is_united_once(spark, monkeypatch):
+    written = []
+    keep = land_cover.materialize
+    monkeypatch.setattr(land_cover, "materialize", lambda df, label: written.append(label) or keep(df, label))
+    G.register_geometry_functions(spark)
+    rows = [("d", _box(3 * x, 3 * y, 2, 2)) for x in range(20) for y in range(20)]
+    shapes = spark.createDataFrame(rows, "dataset string, wkt string").select("dataset", G.parse_wkt("wkt").wkb.alias("geometry"))
+    assert land_cover.covered_area(shapes, 2000).first().covered_area == pytest.approx(1600)
+    assert len(written) == 2
+
+
 def test_cover_lies_between_largest_and_total(spark, sf_tiny):
     rows = served_jobs.dataset_land_cover(spark, sf_tiny).collect()
     assert rows and all(0 <= r.covered_area <= r.total_area * (1 + 1e-9) for r in rows)
