@@ -98,6 +98,11 @@ def test_overlaps_equal_those_of_whole_geometries(shapes):
         assert (r.overlap_area, r.share) == pytest.approx(want[r.entity, r.zone_entity], rel=1e-9)
 
 
+def test_overlapping_pairs_are_not_joined_with_their_geometries_again(shapes):
+    plan = spatial.overlapping_entities(shapes, ["zone"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2
+
+
 def test_change_feed_ends_in_the_synced_table(spark, sf_small):
     feed = fact_jobs.fact_change_feed(spark, sf_small).toPandas()
     assert not feed.duplicated(["head_url", "fact"]).any()
