@@ -85,6 +85,12 @@ def test_points_find_the_same_entities_as_whole_geometries(spark, shapes):
     assert Counter(map(tuple, got.collect())) == Counter(want)
 
 
+def test_pieces_are_dealt_out_before_points_are_searched(spark, shapes):
+    points = spark.createDataFrame([("POINT (0 0)",)], "point string")
+    found = spatial.entities_at_points(points, shapes.withColumnRenamed("geometry", "geometry_subdivided"))
+    assert "Repartition " in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_overlaps_equal_those_of_whole_geometries(shapes):
     own, zones = shapes.where("dataset = 'site'").alias("e"), shapes.where("dataset = 'zone'").alias("z")
     area = G.shared_area(F.col("e.geometry"), F.col("z.geometry"))
