@@ -155,3 +155,33 @@ def test_hot_dataset_is_written_by_several_tasks(spark):
     files = table.where("dataset = 'hot'").inputFiles()
     assert len(files) > 1
     assert table.count() == 200000
+
+
+def test_loads_of_an_unchanged_snapshot_keep_its_served_entities(spark, sf_tiny, monkeypatch):
+    """Only the source with another row is parsed and repaired again; a stopped load is made up for."""
+    t, store = Tables(spark, sf_tiny), ServedStore(spark)
+    load = lambda rows: dl.load_dataset_snapshots(
+        store, rows, t.snapshot_old_entity, t.spec_dataset, keep_unchanged=True
+    )
+    files = lambda: {tuple(r) for r in store.read("entity").select("dataset", F.input_file_name()).distinct().collect()}
+    # The first load stops before its entities are served.
+    swap = ServedStore.swap_partitions
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ServedStore, "swap_partitions", lambda self, table, *a, **k: 1 / 0 if table == "entity" else swap(self, table, *a, **k))
+        with pytest.raises(ZeroDivisionError):
+            load(t.snapshot_entity)
+    loaded = load(t.snapshot_entity)
+    before, served = files(), Counter(map(str, dl.served_entities(store).collect()))
+    assert load(t.snapshot_entity) == loaded
+    assert files() == before and store.read("entity_subdivided").count() > 0
+    other = min(d for d, _ in before if d != "flood-risk-zone")
+    changed = t.snapshot_entity.withColumn("name", F.when(F.col("source") == other, "renamed").otherwise(F.col("name")))
+    load(changed)
+    assert {d for d, _ in before ^ files()} == {other}
+    load(t.snapshot_entity)
+    assert Counter(map(str, dl.served_entities(store).collect())) == served
+    # Made-up rows of another dataset, with broken geometry, refuse the load of a served source.
+    broken = t.snapshot_entity.where(F.col("source") == other).limit(1).withColumns(
+        {"dataset": F.lit("elsewhere"), "geometry": F.lit("POLYGON ((0 0,")}
+    )
+    assert other in load(t.snapshot_entity.unionByName(broken)).failed
