@@ -68,6 +68,15 @@ def start_chains(store: ServedStore, starts: DataFrame) -> None:
     new.write.insertInto(store.name("fact_fetch"))
 
 
+def stored_among(store: ServedStore, asked: DataFrame) -> DataFrame:
+    """Those of ``asked`` (head_url and url, one row for each open chain) whose page is stored.
+
+    They are sent to the stored pages, so a round moves no more for all the pages before it.
+    """
+    keys = ["head_url", "url"]
+    return store.read("fetched_page").select(*keys).join(F.broadcast(asked.select(*keys)), keys, "left_semi")
+
+
 def fetch_round(store: ServedStore, request: Request) -> bool:
     """Ask for the next page of every open chain once; returns whether there was one to ask for.
 
@@ -81,15 +90,16 @@ def fetch_round(store: ServedStore, request: Request) -> bool:
     )
     if wanted.isEmpty():
         return False
-    got = materialize(wanted.join(request(wanted), "url"), "fetched-round")
-    held = store.read("fetched_page").select("head_url", "url")
-    got.where(F.col("body").isNotNull()).join(held, ["head_url", "url"], "left_anti").select(
+    got = materialize(F.broadcast(wanted).join(request(wanted), "url"), "fetched-round")
+    got.where(F.col("body").isNotNull()).join(F.broadcast(stored_among(store, got)), ["head_url", "url"], "left_anti").select(
         "head_url", "position", "url", "dataset", "fetched_at", "body"
     ).write.insertInto(store.name("fetched_page"))
 
     named = got.select("head_url", F.try_variant_get(F.parse_json("body"), "$.next_url", "string").alias("_next"), F.col("body").isNotNull().alias("_exists"))
-    seen = store.read("fetched_page").select("head_url", F.col("url").alias("_next"), F.lit(True).alias("_seen"))
-    follows = named.join(seen, ["head_url", "_next"], "left").select(
+    seen = stored_among(store, named.select("head_url", F.col("_next").alias("url"))).select(
+        "head_url", F.col("url").alias("_next"), F.lit(True).alias("_seen")
+    )
+    follows = named.join(F.broadcast(seen), ["head_url", "_next"], "left").select(
         "head_url", F.when(F.col("_seen").isNull() & (F.col("_next") != ""), F.col("_next")).alias("_next"), "_exists"
     )
     answered, received = F.col("_exists").isNotNull(), F.coalesce("_exists", F.lit(False))

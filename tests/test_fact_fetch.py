@@ -34,3 +34,16 @@ def test_fetch_resumes_at_the_page_that_failed(spark):
     assert asked == ["a1", "a2"]
     assert sorted(map(tuple, rows)) == [("a", "a0", 3, 5, 3), ("b", "b0", 2, 2, 2), ("c", "c0", 1, 1, 1), ("d", "d0", 1, 1, 1)]
     assert {r.fact: r.value for r in fact_jobs.served_facts(store).collect()} == {"a": "a2", "b": "b1", "c": "c0", "d": "d0"}
+
+
+def test_a_round_does_not_shuffle_the_stored_pages(spark):
+    store = ServedStore(spark)
+    fact_fetch.start_chains(store, spark.createDataFrame([], "dataset string, url string"))
+    store.spark.createDataFrame(
+        [("a0", 0, "a0", "a", dt.datetime(2026, 1, 1), "{}"), ("a0", 1, "a1", "a", dt.datetime(2026, 1, 1), "{}")], fact_fetch.PAGE_DDL
+    ).write.insertInto(store.name("fetched_page"))
+    asked = spark.createDataFrame([("a0", "a1"), ("a0", "a2"), ("b0", "a0")], "head_url string, url string")
+    found = fact_fetch.stored_among(store, asked)
+    assert [tuple(r) for r in found.collect()] == [("a0", "a1")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
