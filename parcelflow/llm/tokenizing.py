@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import sys
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -21,7 +22,8 @@ _WORD_START = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _MARK = " \x01"
 # Letters and digits followed by nothing but other ASCII characters: tokenizers part a word there.
-_ENDING = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~][!-@\[-`{-~]*)\Z")
+# Not after a dotted capital I, whose lower-case form ends in a mark that goes with what follows.
+_ENDING = re.compile(r"([^\W_\u0130]+)([!-/:-@\[-`{-~][!-@\[-`{-~]*)\Z")
 # Texts are encoded in groups of about this size; a longer text is a group of its own.
 _GROUP_CHARACTERS = 500_000
 
@@ -71,10 +73,31 @@ class WordMemoEncoder:
         # Tokenizers that drop spaces give this control character, set between words, one id of its own.
         mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.mark = mark[0] if self.by_word and self.after_space is None and len(mark) == 1 else None
+        # Most of them drop line breaks as well, so that a word after one is like a word after a space.
+        self.drops_breaks = self.mark is not None and all(
+            self._ids(f"{a}\n{b}") == self._ids(a) + self._ids(b) for a in ("a", "a.", "1", " ") for b in ("a", ".", "1", "\n", " a")
+        )
+        self.model = self.tokenizer.model
+        self.letters = self._letters() if self.by_word else None
         self.memo: dict[str, bytes] = {}  # of words that follow a space
         self.older: dict[str, bytes] = {}
         self.endings: dict[str, bytes] = {}  # of what follows the letters of such words
 
+    def _letters(self) -> Callable[[str], str] | None:
+        """What the tokenizer hands to its model for a word of ASCII letters after a space, if that is one piece."""
+        letters = string.ascii_letters
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(f" {letters}") if normalizer else f" {letters}"
+        pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        for change in (str, str.lower):
+            if len(pieces) == 1 and pieces[0].endswith(change(letters)):
+                before = pieces[0].removesuffix(change(letters))
+                return lambda word: before + change(word)
+        return None
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _pack(self, ids: list[int]) -> bytes:
         return array(self.code, ids).tobytes() if sys.byteorder == "little" else np.array(ids, self.dtype).tobytes()
 
@@ -100,6 +123,8 @@ class WordMemoEncoder:
         """A text's words, or none if it must be encoded whole."""
         if not self.by_word or any(s in text for s in self.special):
             return None
+        if self.drops_breaks:
+            return text.replace("\n", " ").split(" ")  # words may be empty
         return _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -126,6 +151,11 @@ class WordMemoEncoder:
         found = self.tokenizer.encode_batch_fast(endings, add_special_tokens=False)
         self.endings.update((ending, self._pack(encoding.ids)) for ending, encoding in zip(endings, found))
         plain = {cut[word][0] if word in cut else word for word in words}.difference(self.memo)
+        if self.letters:
+            # Their pieces are known, so the model can have them without the steps before it.
+            simple = {word for word in plain if word.isascii() and word.isalpha()}
+            self.memo.update((word, self._pack([t.id for t in self.model.tokenize(self.letters(word))])) for word in simple)
+            plain -= simple
         if plain:
             self.memo.update(zip(plain, self._encode_words(plain)))
         self.memo.update((word, self.memo[start] + self.endings[ending]) for word, (start, ending) in cut.items())
@@ -135,30 +165,14 @@ class WordMemoEncoder:
             self.memo, self.older = {}, self.memo
             self.endings.clear()
         split = [self._split(text) for text in texts]
-        found = [list(map(self.memo.get, words)) if words else [] for words in split]
-        unknown = [(ids, words, at) for ids, words in zip(found, split) if words for at in _places(ids, None)]
+        unknown = set().union(*(words[1:] for words in split if words)).difference(self.memo)
         if unknown:
-            self._learn({words[at] for _, words, at in unknown})
-            for ids, words, at in unknown:
-                ids[at] = self.memo[words[at]]
-        for text, words, ids in zip(texts, split, found):
+            self._learn(unknown)
+        for text, words in zip(texts, split):
             # What is left to the tokenizer itself: texts that cannot be split, and first words.
             head = text if words is None else words[0]
-            first = self._pack(self.tokenizer.encode(head, add_special_tokens=False).ids) if head else b""
-            if ids:
-                ids[0] = first
-            yield b"".join(ids) if ids else first
-
-
-def _places(values: list, wanted: object) -> Iterator[int]:
-    """Positions of ``wanted``, after the first value."""
-    at = 0
-    try:
-        while True:
-            at = values.index(wanted, at + 1)
-            yield at
-    except ValueError:
-        return
+            first = self._pack(self._ids(head)) if head else b""
+            yield first + b"".join(map(self.memo.__getitem__, words[1:])) if words else first
 
 
 _ENCODERS: dict[tuple[int, str], WordMemoEncoder] = {}

@@ -10,7 +10,7 @@ from parcelflow.llm import jobs, packing, token_counts, token_files
 from parcelflow.llm.tokenizing import WordMemoEncoder
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x01", "a", "The", "'s", "'", "9", "ß", "é", "e\u0301", "\u0301", "中", "!", "<|endoftext|>", "Σ", "🙂"])
+PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x01", "a", "The", "'s", "'", "9", "ß", "é", "e\u0301", "\u0301", "中", "!", "<|endoftext|>", "Σ", "🙂", "İ"])
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,15 @@ def test_memo_gives_the_ids_of_whole_texts(encoders, parts):
         assert np.frombuffer(next(memo.encode([text])), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_after_a_line_break_is_known_from_one_after_a_space(tokenizer_path):
+    with open(tokenizer_path(NAMES[1]), "rb") as f:
+        memo = WordMemoEncoder(f.read())
+    (first,) = memo.encode(["a green house. Another door"])
+    known = set(memo.memo)
+    assert list(memo.encode(["a green\nhouse.\nAnother\ndoor"])) == [first]
+    assert set(memo.memo) == known
+
+
 def _ids(tokenizer_path, name, text):
     return Tokenizer.from_file(tokenizer_path(name)).encode(text or "", add_special_tokens=False).ids
 
