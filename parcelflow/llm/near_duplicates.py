@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.llm.memos import worker_memo
 from parcelflow.session import materialize
 from parcelflow.sources.shipping import ship_package
 
@@ -106,7 +107,7 @@ def _signed(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        shingler = Shingler()
+        shingler = worker_memo("shingles", Shingler)
         for batch in batches:
             for at in range(0, len(batch), 250):
                 part = batch.slice(at, 250)
@@ -140,7 +141,7 @@ def _shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, shingles, sketch words) of the documents that are compared; shingles are 64-bit hashes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = worker_memo("shingles", Shingler)
         for batch in batches:
             for at in range(0, len(batch), 250):
                 part = batch.slice(at, 250)

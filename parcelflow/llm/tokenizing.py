@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
+from parcelflow.llm.memos import worker_memo
+
 _WORD_START = re.compile(r" (?=\S)")
 # A space that begins no word; texts without one can be split at every space.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -175,19 +177,16 @@ class WordMemoEncoder:
             yield first + b"".join(map(self.memo.__getitem__, words[1:])) if words else first
 
 
-_ENCODERS: dict[tuple[int, str], WordMemoEncoder] = {}
-
-
 def worker_encoder(definition: bytes, dtype: str) -> WordMemoEncoder:
-    """The encoder of this worker process, built once and kept for later tasks."""
-    key = (hash(definition), dtype)
-    if key not in _ENCODERS:
+    """The encoder of this worker process, kept for later tasks."""
+
+    def build() -> WordMemoEncoder:
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordMemoEncoder(definition, dtype)
-    return _ENCODERS[key]
+        return WordMemoEncoder(definition, dtype)
+
+    return worker_memo((hash(definition), dtype), build)
 
 
 def read_definition(path: str) -> bytes:

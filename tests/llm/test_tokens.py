@@ -1,4 +1,5 @@
 import os
+import weakref
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from parcelflow.llm import jobs, packing, token_counts, token_files
-from parcelflow.llm.tokenizing import WordMemoEncoder
+from parcelflow.llm.memos import worker_memo
+from parcelflow.llm.near_duplicates import Shingler
+from parcelflow.llm.tokenizing import WordMemoEncoder, worker_encoder
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x01", "a", "The", "'s", "'", "9", "ß", "é", "e\u0301", "\u0301", "中", "!", "<|endoftext|>", "Σ", "🙂", "İ"])
@@ -41,6 +44,15 @@ def test_a_word_after_a_line_break_is_known_from_one_after_a_space(tokenizer_pat
     assert set(memo.memo) == known
 
 
+def test_a_worker_keeps_one_memo_at_a_time(tokenizer_path):
+    with open(tokenizer_path(NAMES[0]), "rb") as f:
+        definition = f.read()
+    encoder = weakref.ref(worker_encoder(definition, "<u4"))
+    assert worker_encoder(definition, "<u4") is encoder()
+    shingler = worker_memo("shingles", Shingler)
+    assert encoder() is None and worker_memo("shingles", Shingler) is shingler
+
+
 def _ids(tokenizer_path, name, text):
     return Tokenizer.from_file(tokenizer_path(name)).encode(text or "", add_special_tokens=False).ids
 
